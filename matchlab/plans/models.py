@@ -19,6 +19,8 @@ from ..operators.metrics import RECEIPT_METRIC_COLUMNS
 from ..operators.resampling import DEFAULT_SEED
 from . import tables
 from ..learning import benchmark as B
+from ..learning import explain
+from ..session import shared_dir
 from ..learning.learners import classification_learners, notebook_learners, regression_learners
 
 # Tuning candidates per tuned learner and outer fold in the registered jobs
@@ -259,3 +261,83 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     table = B.persist_table(tables.classification_input(spark, data_dir))
     return resampling.standardize(table, list(MODEL_FEATURES)).select(
         "match_id", "team_name", "result", *MODEL_FEATURES)
+
+
+# --- Explanations ----------------------------------------------------------------------------
+
+# The explained model uses the flags and the side's own nine metrics; the
+# effects are reported for the venue flag and the nine metrics.
+EXPLAIN_MODEL_FEATURES = ["women", "home", *[f"{m}_team" for m in
+                                             ("avg_recovery_time", "avg_player_possession", "shots",
+                                              "expulsions", "passes", "passes_success_rate", "corners",
+                                              "fouls", "avg_team_possession")]]
+EXPLAINED_FEATURES = EXPLAIN_MODEL_FEATURES[1:]
+
+
+def explained_model(spark: SparkSession, data_dir: str, n_candidates: int = 1, fold: int = 0,
+                    seed: int = DEFAULT_SEED):
+    """Elastic-net classifier fitted on the labelled rows outside ``fold``, and the
+    whole (checkpointed) model table it is explained against."""
+    task = B.Task("classification", tables.classification_input(spark, data_dir), "result",
+                  list(EXPLAIN_MODEL_FEATURES))
+    table = B.persist_table(task.table.withColumn("fold", resampling.outer_fold(seed)))
+    task.table = table
+    train = table.where(F.col("fold") != fold)
+    fitted = B.tune_and_fit(classification_learners()["glm"], task, train, n_candidates, seed)
+    return fitted, table
+
+
+def first_row_key(table: DataFrame) -> dict:
+    """Key of the row with the smallest (match_id, team_name)."""
+    row = table.select("match_id", "team_name").orderBy("match_id", "team_name").first()
+    return {"match_id": row["match_id"], "team_name": row["team_name"]}
+
+
+def ale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accumulated local effects of ten features on each class probability."""
+    fitted, table = explained_model(spark, data_dir)
+    return explain.ale(fitted, table, EXPLAINED_FEATURES)
+
+
+def ice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Individual conditional expectation curves of ten features."""
+    fitted, table = explained_model(spark, data_dir)
+    return explain.ice(fitted, table, EXPLAINED_FEATURES)
+
+
+def local_surrogate(spark: SparkSession, data_dir: str, key: dict | None = None) -> DataFrame:
+    """Weighted sparse linear explanation of one row (default: the first row)."""
+    fitted, table = explained_model(spark, data_dir)
+    return explain.local_surrogate(fitted, table, key or first_row_key(table))
+
+
+def shapley(spark: SparkSession, data_dir: str, key: dict | None = None,
+            samples: int = explain.SHAPLEY_SAMPLES, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Sampled Shapley contributions to one row's probabilities (default: the first row)."""
+    fitted, table = explained_model(spark, data_dir)
+    return explain.shapley(fitted, table, key or first_row_key(table), samples, seed)
+
+
+def explain_model(spark: SparkSession, data_dir: str, n_candidates: int = TUNING_CANDIDATES,
+                  seed: int = DEFAULT_SEED) -> DataFrame:
+    """All four explanations of the first fold's tuned elastic net, as one long table.
+
+    The tuned model is fitted once and kept (saved under the shared
+    checkpoint folder) and reused by every method.
+    """
+    fitted, table = explained_model(spark, data_dir, n_candidates, seed=seed)
+    fitted.model.model.write().overwrite().save(shared_dir(spark, "models", "explained_elastic_net"))
+    key = first_row_key(table)
+    a = explain.ale(fitted, table, EXPLAINED_FEATURES).select(
+        F.lit("ale").alias("method"), "feature", "class", F.col("upper_edge").alias("x"),
+        F.col("ale").alias("value"))
+    i = explain.ice(fitted, table, EXPLAINED_FEATURES).select(
+        F.lit("ice").alias("method"), "feature", "class", F.col("grid_value").alias("x"),
+        F.col("probability").alias("value"))
+    s = explain.local_surrogate(fitted, table, key).select(
+        F.lit("local_surrogate").alias("method"), "feature", "class", F.lit(None).cast("double").alias("x"),
+        F.col("effect").alias("value"))
+    sh = explain.shapley(fitted, table, key, seed=seed).select(
+        F.lit("shapley").alias("method"), "feature", "class", F.lit(None).cast("double").alias("x"),
+        F.col("phi").alias("value"))
+    return a.unionByName(i).unionByName(s).unionByName(sh)
