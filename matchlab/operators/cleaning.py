@@ -108,33 +108,36 @@ def add_clocks(flat: DataFrame) -> DataFrame:
     ``elapsed_ms`` is the clock within the period plus, for every earlier
     period of the match, the largest clock reading seen in it.
     ``poss_ms`` is ``elapsed_ms`` minus its smallest value in the same
-    ``(match_id, possession)``. The per-match list of period ends holds one
+    ``(match_id, possession)``. Both are range frames within a match (one
+    ordered by period, one by possession), so the input must only be
+    clustered by ``match_id``. The list of earlier period ends holds one
     entry per period, so it stays tiny however long the match is.
     """
-    by_period = Window.partitionBy("match_id", "period")
-    by_match = Window.partitionBy("match_id")
-    by_possession = Window.partitionBy("match_id", "possession")
-    period_end = F.max("clock_ms").over(by_period)
-    ends = F.collect_set(F.struct(F.col("period").alias("p"), F.col("_period_end").alias("e"))).over(by_match)
-    offset = F.aggregate(
-        F.filter(F.col("_ends"), lambda x: x["p"] < F.col("period")),
-        F.lit(0).cast("bigint"),
-        lambda acc, x: acc + F.coalesce(x["e"], F.lit(0).cast("bigint")),
-    )
+    by_period = Window.partitionBy("match_id").orderBy("period")
+    same_period = by_period.rangeBetween(0, 0)
+    earlier_periods = by_period.rangeBetween(Window.unboundedPreceding, -1)
+    same_possession = Window.partitionBy("match_id").orderBy("possession").rangeBetween(0, 0)
+    ends = F.collect_set(F.struct(F.col("period").alias("p"), F.col("_period_end").alias("e"))).over(earlier_periods)
+    offset = F.aggregate(ends, F.lit(0).cast("bigint"),
+                         lambda acc, x: acc + F.coalesce(x["e"], F.lit(0).cast("bigint")))
     return (flat
-            .withColumn("_period_end", period_end)
-            .withColumn("_ends", ends)
+            .withColumn("_period_end", F.max("clock_ms").over(same_period))
             .withColumn("elapsed_ms", F.col("clock_ms") + offset)
-            .withColumn("poss_ms", F.col("elapsed_ms") - F.min("elapsed_ms").over(by_possession))
+            .withColumn("poss_ms", F.col("elapsed_ms") - F.min("elapsed_ms").over(same_possession))
             .withColumn("elapsed_time", seconds("elapsed_ms"))
             .withColumn("time_in_poss", seconds("poss_ms"))
-            .drop("_period_end", "_ends"))
+            .drop("_period_end"))
 
 
 def compile_events(events: DataFrame, matches: DataFrame) -> DataFrame:
-    """Flat event table: one row per distinct event id of a listed match."""
+    """Flat event table: one row per distinct event id of a listed match.
+
+    Copies are combined before the shuffle (``distinct``), then rows are
+    clustered by ``match_id`` once; every later window of a match, here and in
+    the possession features, reuses that clustering.
+    """
     flat = flatten_events(events).join(listed_match_ids(matches), "match_id", "left_semi")
-    return add_clocks(distinct_events(flat)).select(*FLAT_EVENT_COLUMNS)
+    return add_clocks(distinct_events(flat).repartition("match_id")).select(*FLAT_EVENT_COLUMNS)
 
 
 def _manager(side_list: Column, n_side: Column, row: Column, field: str) -> Column:

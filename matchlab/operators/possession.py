@@ -37,14 +37,24 @@ FLAG_COLUMNS = ["phase_start", "spell_start"]
 
 
 def add_possession_features(flat: DataFrame, keep_flags: bool = True) -> DataFrame:
-    """Add the eight possession features to every row of the flat event table."""
+    """Add the eight possession features to every row of the flat event table.
+
+    Three groups of windows, each sharing one in-partition sort:
+    event order (run starts, phase and spell numbers), phase order (phase
+    lengths, the previous phase's length, totals over earlier phases, as
+    range frames over the phase number) and spell order (spell lengths). The
+    per-team totals use the phase order within ``(match_id, team)``.
+    """
     w = Window.partitionBy("match_id").orderBy(*EVENT_ORDER)
     upto = w.rowsBetween(UNBOUNDED, Window.currentRow)
     before = w.rowsBetween(UNBOUNDED, -1)
-    by_phase = Window.partitionBy("match_id", "offensive_phase")
-    by_team = (Window.partitionBy("match_id", "possession_team_id")
-               .orderBy(*EVENT_ORDER).rowsBetween(UNBOUNDED, Window.currentRow))
-    by_spell = Window.partitionBy("match_id", "player_possession")
+    by_phase = Window.partitionBy("match_id").orderBy("offensive_phase")
+    this_phase = by_phase.rangeBetween(0, 0)
+    prev_phase = by_phase.rangeBetween(-1, -1)
+    earlier = by_phase.rangeBetween(UNBOUNDED, -1)
+    team_earlier = (Window.partitionBy("match_id", "possession_team_id")
+                    .orderBy("offensive_phase").rangeBetween(UNBOUNDED, -1))
+    this_spell = Window.partitionBy("match_id").orderBy("player_possession").rangeBetween(0, 0)
 
     df = (flat
           .withColumn("_t", to_ms("elapsed_time"))
@@ -66,35 +76,29 @@ def add_possession_features(flat: DataFrame, keep_flags: bool = True) -> DataFra
     df = (df
           .withColumn("spell_start", spell_start)
           .withColumn("_spell", F.sum(F.when(F.col("spell_start"), 1).otherwise(0)).over(upto))
-          .withColumn("player_possession",
-                      F.when(F.col("_own"), F.col("_spell")).cast("bigint"))
-          .withColumn("_d", F.max("_t").over(by_phase) - F.min("_t").over(by_phase)))
-    # Length of the previous phase, read on this phase's first row from the row before it.
-    prev_d = F.lag("_d").over(w)
-    prev_period = F.lag("period").over(w)
-    last_def = F.when(prev_period.isNull() | ~prev_period.eqNullSafe(F.col("period")),
-                      F.lit(0).cast("bigint")).otherwise(prev_d)
-    phase_start = F.col("_start") == 1
-    start_d = F.when(phase_start, F.col("_d"))
+          .withColumn("player_possession", F.when(F.col("_own"), F.col("_spell")).cast("bigint"))
+          .withColumn("phase_start", F.col("_start") == 1)
+          # Phase order: length of this phase, then values of earlier phases.
+          .withColumn("_d", F.max("_t").over(this_phase) - F.min("_t").over(this_phase)))
+    start_d = F.when(F.col("phase_start"), F.col("_d"))
+    last_def = (F.when((F.count(F.lit(1)).over(prev_phase) == 0)
+                       | ~F.max("period").over(prev_phase).eqNullSafe(F.col("period")),
+                       F.lit(0).cast("bigint"))
+                .otherwise(F.max(start_d).over(prev_phase)))
     df = (df
-          .withColumn("phase_start", phase_start)
-          .withColumn("_last_def_on_start", F.when(phase_start, last_def))
-          .withColumn("_last_def", F.max("_last_def_on_start").over(by_phase))
-          .withColumn("_total", F.coalesce(F.sum(start_d).over(upto), F.lit(0))
-                      - F.coalesce(F.col("_d"), F.lit(0)))
-          .withColumn("_prev_team", F.coalesce(F.sum(start_d).over(by_team), F.lit(0))
-                      - F.coalesce(F.col("_d"), F.lit(0)))
-          .withColumn("_spell_len",
-                      F.when(F.col("_own"), F.max("_t").over(by_spell) - F.min("_t").over(by_spell))))
-    rate = F.try_divide((F.col("_prev_team") + F.col("_poss")).cast("double"),
-                        (F.col("_total") + F.col("_poss")).cast("double"))
+          .withColumn("_last_def", last_def)
+          .withColumn("_total", F.coalesce(F.sum(start_d).over(earlier), F.lit(0).cast("bigint")))
+          .withColumn("_prev_team", F.coalesce(F.sum(start_d).over(team_earlier), F.lit(0).cast("bigint")))
+          .withColumn("_spell_len", F.when(
+              F.col("_own"), F.max("_t").over(this_spell) - F.min("_t").over(this_spell))))
+    divisor = F.col("_total") + F.col("_poss")
+    rate = F.try_divide((F.col("_prev_team") + F.col("_poss")).cast("double"), divisor.cast("double"))
     out = (df
            .withColumn("time_in_offensive_phase", seconds("_d"))
            .withColumn("time_in_last_defensive_phase", seconds("_last_def"))
            .withColumn("total_possession_time", seconds("_total"))
            .withColumn("time_in_previous_offensive_phases", seconds("_prev_team"))
-           .withColumn("possession_rate",
-                       F.when((F.col("_total") + F.col("_poss")) != 0, rate))
+           .withColumn("possession_rate", F.when(divisor != 0, rate))
            .withColumn("player_possession_time", seconds("_spell_len")))
     keep = list(flat.columns) + FEATURE_COLUMNS + (FLAG_COLUMNS if keep_flags else [])
     return out.select(*keep)
