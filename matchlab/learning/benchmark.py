@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import traceback
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -53,16 +54,25 @@ class Task:
         return self.table.where(F.col(self.target).isNotNull())
 
 
+# Rows per partition of a checkpointed model table. Iterative fitters run one
+# Spark job per iteration, so a small table in many partitions pays the task
+# overhead many times over; a large one keeps enough partitions to spread.
+ROWS_PER_PARTITION = 50_000
+
+
 def persist_table(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
-    The frame is cached while the checkpoint is written, so its plan runs
-    once rather than once for the count and again for the write.
+    The frame is cached while it is counted and written, so its plan runs
+    once; the checkpoint keeps one partition per ``ROWS_PER_PARTITION`` rows.
     """
     ensure_checkpoint_dir(df.sparkSession)
     cached = df.persist()
     try:
-        return cached.checkpoint(eager=True)
+        rows = cached.count()
+        parts = max(1, math.ceil(rows / ROWS_PER_PARTITION))
+        sized = cached.coalesce(parts) if parts < cached.rdd.getNumPartitions() else cached
+        return sized.checkpoint(eager=True)
     finally:
         cached.unpersist()
 
