@@ -510,19 +510,25 @@ class KernelMachine(Learner):
                                      maxIter=100).fit(mapped)
             return RegressionModel([(model, fmap)])
         ovr = OneVsRest(classifier=LinearSVC(regParam=reg, maxIter=50), featuresCol=col,
-                        labelCol=LABEL, rawPredictionCol="_margins", predictionCol="_ovr").fit(mapped)
+                        labelCol=LABEL, predictionCol="_ovr").fit(mapped)
         calib = LogisticRegression(featuresCol="_margins", labelCol=LABEL, family="multinomial",
-                                   regParam=1e-4, maxIter=100).fit(ovr.transform(mapped))
+                                   regParam=1e-4, maxIter=100).fit(_margins_of(ovr, mapped))
         return KernelModel(fmap, col, ovr, calib, k)
 
 
+def _margins_of(ovr, df: DataFrame) -> DataFrame:
+    """One-vs-rest margins under ``_margins``. The fitted model writes them to
+    the default ``rawPrediction`` column, as it fails when that is renamed."""
+    return ovr.transform(df).withColumnRenamed("rawPrediction", "_margins")
+
+
 class KernelModel:
     def __init__(self, fmap, col, ovr, calib, k):
         self.fmap, self.col, self.ovr, self.calib, self.k = fmap, col, ovr, calib, k
 
     def transform(self, df: DataFrame) -> DataFrame:
         mapped = df.withColumn(self.col, self.fmap(F.col(FEATURES)) if self.fmap else F.col(FEATURES))
-        scored = self.ovr.transform(mapped)
+        scored = _margins_of(self.ovr, mapped)
         out, arr = _probs_from(self.calib, scored, "_margins", self.k)
         return (out.withColumn("probability", array_to_vector(F.col(arr)))
                 .drop(arr, self.col, "_margins", "_ovr"))
