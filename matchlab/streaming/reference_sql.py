@@ -25,7 +25,8 @@ SELECT match_id, count(*) AS events, count(DISTINCT offensive_phase) AS phases
 FROM featured GROUP BY match_id"""
 
 LISTING_UPSERT_SQL = f"""WITH {LATEST_MATCHES_CTE}
-SELECT match_id, last_updated, nullif(match_status, 'NULL') AS match_status, home_score, away_score
+SELECT match_id, timezone('UTC', last_updated) AS last_updated,
+  nullif(match_status, 'NULL') AS match_status, home_score, away_score
 FROM latest"""
 
 STREAM_QUERIES_SQL = {
