@@ -39,6 +39,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.feature import UnivariateFeatureSelector
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -504,16 +505,24 @@ class KernelMachine(Learner):
         fmap = kernel_map(params["kernel"], params["gamma"], p, seed)
         reg = 1.0 / (max(n, 1) * params["cost"])
         col = _uniq("km")
-        mapped = data.withColumn(col, fmap(F.col(FEATURES)) if fmap else F.col(FEATURES))
-        if self.task == "regr":
-            model = LinearRegression(featuresCol=col, labelCol=TARGET, loss="huber", regParam=reg,
-                                     maxIter=100).fit(mapped)
-            return RegressionModel([(model, fmap)])
-        ovr = OneVsRest(classifier=LinearSVC(regParam=reg, maxIter=50), featuresCol=col,
-                        labelCol=LABEL, predictionCol="_ovr").fit(mapped)
-        calib = LogisticRegression(featuresCol="_margins", labelCol=LABEL, family="multinomial",
-                                   regParam=1e-4, maxIter=100).fit(_margins_of(ovr, mapped))
-        return KernelModel(fmap, col, ovr, calib, k)
+        label = TARGET if self.task == "regr" else LABEL
+        # The map is evaluated once and kept: every solver iteration is a pass
+        # over the mapped rows, which must not recompute the map or its input.
+        mapped = (data.select(label, FEATURES)
+                  .withColumn(col, fmap(F.col(FEATURES)) if fmap else F.col(FEATURES))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            if self.task == "regr":
+                model = LinearRegression(featuresCol=col, labelCol=TARGET, loss="huber", regParam=reg,
+                                         maxIter=100).fit(mapped)
+                return RegressionModel([(model, fmap)])
+            ovr = OneVsRest(classifier=LinearSVC(regParam=reg, maxIter=50), featuresCol=col,
+                            labelCol=LABEL, predictionCol="_ovr", parallelism=k).fit(mapped)
+            calib = LogisticRegression(featuresCol="_margins", labelCol=LABEL, family="multinomial",
+                                       regParam=1e-4, maxIter=100).fit(_margins_of(ovr, mapped))
+            return KernelModel(fmap, col, ovr, calib, k)
+        finally:
+            mapped.unpersist()
 
 
 def _margins_of(ovr, df: DataFrame) -> DataFrame:
