@@ -10,7 +10,7 @@ keep a match's two rows together.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import (
@@ -51,12 +51,26 @@ def _suffixed(metrics: DataFrame, cols: list[str], suffix: str, name_col: str) -
 
 
 def _paired(latest: DataFrame, metrics: DataFrame) -> DataFrame:
-    sides = match_sides(latest)
-    return (sides
-            .join(_suffixed(metrics, METRIC_COLUMNS, "team", "team_name"),
-                  ["match_id", "team_name"], "inner")
-            .join(_suffixed(metrics, METRIC_COLUMNS, "adv", "adv_name"),
-                  ["match_id", "adv_name"], "inner"))
+    """Each side with its own and its opponent's metrics.
+
+    The metric table is read once: every (match, team) row carries the list of
+    its match's team rows, gathered by a window over ``match_id`` (a match has
+    a handful of rows), and the opponent is picked from that list by name.
+    Joining the metric table a second time would recompute the whole event
+    pipeline beneath it. As with an inner join, a side whose opponent name is
+    missing from its match's metrics gives no row.
+    """
+    teams = F.collect_list(F.struct(F.col("team_name").alias("_name"), *METRIC_COLUMNS)).over(
+        Window.partitionBy("match_id"))
+    own = metrics.select("match_id", "team_name",
+                         *[F.col(c).alias(f"{c}_team") for c in METRIC_COLUMNS],
+                         teams.alias("_teams"))
+    paired = (match_sides(latest).join(own, ["match_id", "team_name"], "inner")
+              .withColumn("_adv", F.filter("_teams", lambda t: t["_name"] == F.col("adv_name")))
+              .where(F.size("_adv") > 0))
+    adv = F.try_element_at("_adv", F.lit(1))
+    return paired.select(*[c for c in paired.columns if c not in ("_teams", "_adv")],
+                         *[adv[c].alias(f"{c}_adv") for c in METRIC_COLUMNS])
 
 
 def _flags(df: DataFrame) -> list[Column]:
