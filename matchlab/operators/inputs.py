@@ -1,8 +1,8 @@
 """Model tables: matches joined with their teams' metrics.
 
 Each match is expanded into its two sides with ``inline`` (one scan, no
-union), and each side is joined to its own metrics and to the opponent's by
-``(match_id, team name)``. Names must match exactly; a match whose listed
+union); each side takes its own metrics and its opponent's by
+``(match_id, team name)``, reading the metric table once. Names must match exactly; a match whose listed
 names do not both appear in the metrics gives no rows. ``match_id`` and
 ``team_name`` stay in every table as keys, never as features, so folds can
 keep a match's two rows together.
@@ -44,12 +44,6 @@ def match_sides(latest: DataFrame) -> DataFrame:
         F.inline(F.array(side(0, "home", "away"), side(1, "away", "home"))))
 
 
-def _suffixed(metrics: DataFrame, cols: list[str], suffix: str, name_col: str) -> DataFrame:
-    return metrics.select(
-        "match_id", F.col("team_name").alias(name_col),
-        *[F.col(c).alias(f"{c}_{suffix}") for c in cols])
-
-
 def _paired(latest: DataFrame, metrics: DataFrame) -> DataFrame:
     """Each side with its own and its opponent's metrics.
 
@@ -104,12 +98,18 @@ def match_input(latest: DataFrame, receipt_metrics: DataFrame) -> DataFrame:
         s("home_team.home_team_name").alias("_home"),
         s("away_team.away_team_name").alias("_away"),
         result_label("home_score", "away_score", ("home", "away", "draw")).alias("result"))
-    home = _suffixed(receipt_metrics, RECEIPT_METRIC_COLUMNS, "home", "_home")
-    away = _suffixed(receipt_metrics, RECEIPT_METRIC_COLUMNS, "away", "_away")
-    j = m.join(home, ["match_id", "_home"], "inner").join(away, ["match_id", "_away"], "inner")
+    # One pass over the metric table: a match's team rows are gathered into a
+    # short list and each side is picked from it by its listed name.
+    teams = receipt_metrics.groupBy("match_id").agg(F.collect_list(
+        F.struct(F.col("team_name").alias("_name"), *RECEIPT_METRIC_COLUMNS)).alias("_teams"))
+    j = (m.join(teams, "match_id", "inner")
+         .withColumn("_h", F.filter("_teams", lambda t: t["_name"] == F.col("_home")))
+         .withColumn("_a", F.filter("_teams", lambda t: t["_name"] == F.col("_away")))
+         .where((F.size("_h") > 0) & (F.size("_a") > 0)))
+    home, away = F.try_element_at("_h", F.lit(1)), F.try_element_at("_a", F.lit(1))
     return j.select("match_id", "result",
-                    *[f"{c}_home" for c in RECEIPT_METRIC_COLUMNS],
-                    *[f"{c}_away" for c in RECEIPT_METRIC_COLUMNS])
+                    *[home[c].alias(f"{c}_home") for c in RECEIPT_METRIC_COLUMNS],
+                    *[away[c].alias(f"{c}_away") for c in RECEIPT_METRIC_COLUMNS])
 
 
 def team_only_input(latest: DataFrame, receipt_metrics: DataFrame) -> DataFrame:
