@@ -496,6 +496,9 @@ class DecisionTree(Learner):
 
 # --- Kernel machines -----------------------------------------------------------------------------
 
+ROWS_PER_SOLVER_PARTITION = 1_000_000
+
+
 class KernelMachine(Learner):
     """Linear SVMs (or a Huber regression) on an explicit kernel feature map."""
 
@@ -508,7 +511,10 @@ class KernelMachine(Learner):
         label = TARGET if self.task == "regr" else LABEL
         # The map is evaluated once and kept: every solver iteration is a pass
         # over the mapped rows, which must not recompute the map or its input.
-        mapped = (data.select(label, FEATURES)
+        # One partition per million rows at most: each iteration then runs as
+        # few tasks as the row count needs, with no shuffle to get there.
+        parts = max(1, min(data.rdd.getNumPartitions(), math.ceil(n / ROWS_PER_SOLVER_PARTITION)))
+        mapped = (data.select(label, FEATURES).coalesce(parts)
                   .withColumn(col, fmap(F.col(FEATURES)) if fmap else F.col(FEATURES))
                   .persist(StorageLevel.MEMORY_AND_DISK))
         try:
