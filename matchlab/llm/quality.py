@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +60,7 @@ class RuleModel:
 
 
 def rule_holds(rule: Rule) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(name) > at if above else F.col(name) <= at for name, above, at in rule])
+    return F.expr(" and ".join(f"{name} {'>' if above else '<='} {at!r}D" for name, above, at in rule))
 
 
 def _paths(node, names: list[str], path: Rule = ()) -> list[Rule]:
@@ -83,13 +83,11 @@ def fit_rules(train: DataFrame, names: list[str], label_col: str = "label") -> R
     if not 0 < good < n:
         share = (good + 1) / (n + 2)
         return RuleModel(math.log(share / (1 - share)), ())
-    rows = VectorAssembler(inputCols=names, outputCol="features").transform(train.select(*names, F.col(label_col).cast("double").alias("label"))).cache()
+    rows = saved(train.select(F.col(label_col).cast("double").alias("label"), *names, array_to_vector(F.array(*names)).alias("features")))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7).fit(rows)
     rules = sorted({path for tree in forest.trees for path in _paths(tree._java_obj.rootNode(), names)}, key=repr)
-    flags = [rule_holds(r).cast("double").alias(f"rule{k}") for k, r in enumerate(rules)]
-    held = VectorAssembler(inputCols=[f"rule{k}" for k in range(len(rules))], outputCol="held").transform(rows.select("label", *flags))
-    lasso = LogisticRegression(featuresCol="held", elasticNetParam=1.0, regParam=PENALTY, maxIter=100).fit(held)
-    rows.unpersist()
+    flags = F.array(*[rule_holds(r).cast("double") for r in rules])
+    lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, maxIter=50).fit(saved(rows.select("label", array_to_vector(flags).alias("features"))))
     kept = tuple((r, float(w)) for r, w in zip(rules, lasso.coefficients.toArray()) if w)
     return RuleModel(float(lasso.intercept), kept)
 

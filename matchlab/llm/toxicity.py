@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import ahocorasick
-import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -28,10 +27,11 @@ TRAIN_ROWS = 20_000
 TERMS = 400
 # Word beginnings of these lengths are tried as terms.
 SHORTEST, LONGEST = 3, 10
-# A term is so many times as frequent in toxic documents, and in so many of them.
-LIFT, SUPPORT = 3.0, 5
-# Documents above this are weighed like shorter ones with the same rate of terms.
-FULL_WORDS = 200
+# Terms that one task counts before it passes them on.
+HELD_TERMS = 500_000
+# A term is so many times as frequent in toxic documents, in so many of them, and
+# raises the log-likelihood of the labels by so much.
+LIFT, SUPPORT, TOLD = 3.0, 5, 15.0
 
 # Letters of other scripts, and digits, that stand in for Latin letters.
 LOOKALIKES = dict(zip("аеорсухіјѕһԁԛԝαοενικρτυ@0134578", "aeopcyxijshdqwaoevikptuaoieastb"))
@@ -51,21 +51,21 @@ _FOLDING = _Folding()
 
 
 def fold(text: str | None) -> str:
-    """Words of letters, each after a blank; one blank at the end."""
-    return f" {' '.join((text or '').translate(_FOLDING).split())} "
+    """Distinct words of letters, each after a blank; one blank at the end."""
+    return f" {' '.join(dict.fromkeys((text or '').translate(_FOLDING).split()))} "
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """Weights of terms, each a blank and a word beginning; exceptions weigh 0.
 
-    ``rate`` is what each word without a term takes away. ``slope`` and ``base``
-    turn the sum into log-odds.
+    ``rate`` is what each word takes away. ``slopes`` and ``base`` turn the two
+    measures of ``evidence`` into log-odds.
     """
 
     weights: dict[str, float]
     rate: float
-    slope: float = 1.0
+    slopes: tuple[float, float] = (1.0, 0.0)
     base: float = 0.0
 
     def matcher(self) -> ahocorasick.Automaton | None:
@@ -76,32 +76,39 @@ class Lexicon:
         return found if self.weights else None
 
 
-def evidence(text: str | None, lexicon: Lexicon, matcher: ahocorasick.Automaton | None) -> float:
-    """Summed weights of the longest terms, less the usual rate, for ``FULL_WORDS`` words at most."""
-    folded = fold(text)
-    words = folded.count(" ") - 1
-    total = sum(weight for _, weight in matcher.iter_long(folded)) if matcher else 0.0
-    return (total - lexicon.rate * words) * min(1.0, FULL_WORDS / max(words, 1)) ** 0.5
+def evidence(text: str | None, lexicon: Lexicon, matcher: ahocorasick.Automaton | None) -> tuple[float, float]:
+    """Summed weights of the longest terms among distinct words, once less the usual
+    rate for so many words and once in proportion to the root of their number."""
+    words = fold(text)
+    n = words.count(" ") - 1
+    total = sum(weight for _, weight in matcher.iter_long(words)) if matcher else 0.0
+    return total - lexicon.rate * n, total / (n + 20) ** 0.5
 
 
 def term_counts(train: DataFrame) -> DataFrame:
-    """(term, toxic uses, other uses, toxic documents, other documents) of word beginnings."""
+    """How many distinct words begin with a term, summed over toxic and other documents,
+    and how many documents of either kind have one; the empty term counts all words."""
+
+    def rows(uses: tuple[Counter, Counter], docs: tuple[Counter, Counter]) -> Iterator[pd.DataFrame]:
+        terms = list(docs[0] | docs[1])
+        for at in range(0, len(terms), 50_000):
+            part = terms[at:at + 50_000]
+            yield pd.DataFrame({"term": part, "toxic": [uses[1][t] for t in part], "other": [uses[0][t] for t in part],
+                                "toxic_docs": [docs[1][t] for t in part], "other_docs": [docs[0][t] for t in part]})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         uses, docs = (Counter(), Counter()), (Counter(), Counter())
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"]):
-                words = Counter(fold(text).split())
-                own = Counter()
-                for word, n in words.items():
-                    for size in range(SHORTEST, min(len(word), LONGEST) + 1):
-                        own[word[:size]] += n
-                own[""] = words.total()
+                words = fold(text).split()
+                own = Counter(word[:size] for word in words for size in range(SHORTEST, min(len(word), LONGEST) + 1))
+                own[""] = len(words)
                 uses[label].update(own)
                 docs[label].update(own.keys())
-        terms = list(docs[0] | docs[1])
-        yield pd.DataFrame({"term": terms, "toxic": [uses[1][t] for t in terms], "other": [uses[0][t] for t in terms],
-                            "toxic_docs": [docs[1][t] for t in terms], "other_docs": [docs[0][t] for t in terms]})
+                if len(docs[0]) + len(docs[1]) > HELD_TERMS:
+                    yield from rows(uses, docs)
+                    uses, docs = (Counter(), Counter()), (Counter(), Counter())
+        yield from rows(uses, docs)
 
     parts = train.mapInPandas(count, "term string, toxic long, other long, toxic_docs long, other_docs long")
     return parts.groupBy("term").agg(*[F.sum(c).alias(c) for c in parts.columns[1:]])
@@ -116,8 +123,8 @@ def learn_terms(counts: DataFrame) -> Lexicon:
     rate0 = (F.col("other") + 0.5) / whole["other"]
     lift = rate1 / rate0
     told = F.col("toxic") * F.log(lift) - whole["toxic"] * (rate1 - rate0)
-    strong = counts.where(f"toxic_docs >= {SUPPORT} and term != ''").where(lift >= LIFT)
-    strong = strong.select("term", "toxic", "other", told.alias("told")).orderBy(F.desc("told"), "term").limit(10 * TERMS).collect()
+    strong = counts.where(f"toxic_docs >= {SUPPORT} and term != ''").where((lift >= LIFT) & (told >= TOLD))
+    strong = strong.select("term", "toxic", "other").orderBy(told.desc(), F.length("term").desc(), "term").limit(10 * TERMS).collect()
     weights: dict[str, float] = {}
     rate = 0.0
     for row in strong:
@@ -146,21 +153,21 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     lexicon = learn_terms(saved(term_counts(train)))
     if not lexicon.weights:
         share = train.agg(F.avg("label")).first()[0] or 0.0
-        return Lexicon({}, 0.0, 1.0, math.log((share + 0.01) / (1.01 - share)))
-    found = saved(train.select(F.col("label").cast("double"), array_to_vector(F.array(_evidence_column(train, lexicon))).alias("features")))
-    fit = LogisticRegression(maxIter=50).fit(found)
-    return Lexicon(lexicon.weights, lexicon.rate, float(fit.coefficients[0]), float(fit.intercept))
+        return Lexicon({}, 0.0, base=math.log((share + 0.01) / (1.01 - share)))
+    found = saved(train.select(F.col("label").cast("double"), array_to_vector(_evidence_column(train, lexicon)).alias("features")))
+    fit = LogisticRegression(maxIter=50, regParam=0.001).fit(found)
+    return Lexicon(lexicon.weights, lexicon.rate, tuple(fit.coefficients.toArray().tolist()), float(fit.intercept))
 
 
 def _evidence_column(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
     held: list = []
 
-    @F.pandas_udf("double")
+    @F.pandas_udf("array<double>")
     def weigh(texts: pd.Series) -> pd.Series:
         if not held:
             held.append(shared.value.matcher())
-        return pd.Series(np.array([evidence(text, shared.value, held[0]) for text in texts], np.float64))
+        return pd.Series([evidence(text, shared.value, held[0]) for text in texts], dtype=object)
 
     return weigh(F.col(text_col))
 
@@ -171,4 +178,5 @@ def toxicity(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") -> Colum
     Null and empty texts have no evidence and get the base rate that the lexicon
     implies; so does every text if the lexicon has no terms.
     """
-    return 1 / (1 + F.exp(-(_evidence_column(docs, lexicon, text_col) * lexicon.slope + lexicon.base)))
+    found = _evidence_column(docs, lexicon, text_col)
+    return 1 / (1 + F.exp(-(found[0] * lexicon.slopes[0] + found[1] * lexicon.slopes[1] + lexicon.base)))
