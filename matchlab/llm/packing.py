@@ -1,7 +1,7 @@
 """Packs tokenised documents into training sequences of fixed length.
 
 A document's ids are cut into full sequences and a remainder. Remainders are
-placed online by the sum-of-squares rule: each goes to the fill level that keeps
+placed one after another by the sum-of-squares rule: each goes to the fill level that keeps
 the squared counts of partly filled sequences smallest.
 """
 
@@ -115,8 +115,9 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
 
     cut = saved(docs.select(F.col(id_col).alias("id"), F.explode(pieces(F.col(text_col))).alias("piece")).select("id", "piece.*"))
     tasks = cut.count() // TASK_PIECES + 1
-    # Sorted, so that a task that runs again packs as before.
-    dealt = cut.repartition(tasks, F.xxhash64("id", "start")).sortWithinPartitions("id", "start", "length", "ids_crc32")
+    # Long pieces first, so that short ones fill what they leave. The order is
+    # complete, so that a task that runs again packs as before.
+    dealt = cut.repartition(tasks, F.xxhash64("id", "start")).sortWithinPartitions(F.desc("length"), "id", "start", "ids_crc32")
     kind = dict(cut.dtypes)["id"]
     out = dealt.mapInPandas(_with_rows(place), f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
     return out.withColumnRenamed("id", id_col)
