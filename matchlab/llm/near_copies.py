@@ -20,17 +20,22 @@ from matchlab.llm.components import components
 
 WORDS = 4
 PERCENT = 80
-# Two sets with similarity 0.8 agree in none of 24 bands of 4 values with a
-# probability of 3 in a million.
-BANDS, ROWS = 24, 4
+# Two sets with similarity 0.8 agree in none of 36 bands of 5 values with a
+# probability below one in a million.
+BANDS, ROWS = 36, 5
 SLOTS = BANDS * ROWS
 # Shingles whose signatures are drawn at once.
-BATCH_SHINGLES = 200_000
+BATCH_SHINGLES = 100_000
+# Times that a document of each bucket is compared with the others before the
+# groups that are still apart are compared in blocks.
+TURNS = 2
 # Documents that one task compares with the same document.
 FAN = 500
+# Documents in one block when what is left is compared in full.
+BLOCK = 256
 # Candidates whose signatures agree in a smaller share are no links: at a
-# similarity of 0.8 that has a probability below 1e-9.
-LIKELY = 0.53
+# similarity of 0.8 that has a probability of about one in a million.
+LIKELY = 0.65
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -152,6 +157,60 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.repartition("a", "part").sortWithinPartitions("a", "part", "side").mapInPandas(compare, "a long, b long")
 
 
+def apart(buckets: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """The buckets, with the root of each document, that are not all in one group yet."""
+    if roots is None:
+        return buckets.withColumn("root", F.col("id"))
+    grouped = buckets.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    return grouped.join(grouped.groupBy("band").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r != s").select("band"), "band")
+
+
+def _compare_block(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between the two sides of one task, or within its only side.
+
+    Without texts, one likely link for each document that has any."""
+    sides = [rows[rows["side"] == k].reset_index(drop=True) for k in (0, 1)]
+    sides = [side if len(side) else sides[0] for side in sides]
+    short = [np.frombuffer(b"".join(map(bytes, side["sketch"])), np.uint8).reshape(-1, SLOTS) for side in sides]
+    whole = rows["text"].notna().any()
+    sets = [[shingles(text) for text in side["text"]] if whole else None for side in sides]
+    roots, ids = ([side[name].to_numpy() for side in sides] for name in ("root", "id"))
+    found, partner = [], np.full(len(ids[1]), -1)
+    for at, sketch in enumerate(short[0]):
+        near = np.flatnonzero(((short[1] == sketch).mean(1) >= LIKELY) & (roots[1] != roots[0][at]))
+        if not whole:
+            partner[near] = at
+            found += [(ids[0][at], ids[1][k]) for k in near[:1]]
+            continue
+        own = sets[0][at]
+        for k in near:
+            both = len(np.intersect1d(own, sets[1][k], assume_unique=True))
+            if 100 * both >= PERCENT * (len(own) + len(sets[1][k]) - both):
+                found.append((ids[0][at], ids[1][k]))
+    found += [(ids[0][at], ids[1][k]) for k, at in enumerate(partner) if at >= 0]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
+def compare_blocks(rows: DataFrame) -> DataFrame:
+    """Links (a, b) between documents of one family and different roots.
+
+    Documents are dealt to blocks of about ``BLOCK`` of similar set sizes. Every task
+    compares two blocks whose sizes allow a link, so it holds a bounded number of
+    documents and passes on links only, whatever the size of a family.
+    """
+    rows = rows.withColumn("size", F.floor(F.log("n_shingles") / F.log(F.lit(100 / PERCENT))))
+    parts = rows.groupBy("family", "size").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    blocks = saved(parts.select("family", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("block")))
+    other = blocks.toDF("family", "size_b", "block_b")
+    tasks = blocks.join(other, "family").where("size_b = size + 1 or size_b = size and block_b >= block")
+    tasks = tasks.withColumn("task", F.xxhash64("family", "size", "block", "size_b", "block_b"))
+    sent = tasks.select("family", "size", "block", "task", F.lit(0).alias("side")).union(
+        tasks.where("size != size_b or block != block_b").select("family", "size_b", "block_b", "task", F.lit(1)))
+    dealt = rows.join(parts, ["family", "size"]).withColumn("block", F.pmod(F.xxhash64("id"), "parts"))
+    return (dealt.join(sent, ["family", "size", "block"]).select("task", "side", "id", "root", "sketch", "text")
+            .groupBy("task").applyInPandas(_compare_block, "a long, b long"))
+
+
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group of every document: id column, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -162,10 +221,10 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     the links. Other columns are left out.
 
     Equal sets are folded to their smallest id first. In each bucket of a band all
-    documents are compared with the smallest one; only what is then still outside
-    the bucket's largest group is compared with the documents of other groups. So a
-    bucket of many near copies costs one comparison a member, and no pair that
-    shares a bucket is left open.
+    documents are compared with one of them, and a few times more with another one
+    as long as there are several groups. So a bucket of many near copies costs a few
+    comparisons a member. Buckets that then still hold several groups are compared
+    in full, in blocks, and no pair that shares a bucket is left open.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known = saved(texts.select("id", F.pandas_udf(_profile, PROFILE)("text").alias("p")).select("id", "p.*"))
@@ -173,21 +232,26 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     single = saved(known.join(sets.select(F.col("first").alias("id"), F.col("content").alias("own")), "id").where("content = own")
                    .select("id", "n_shingles", "sketch", "bands"))
     buckets = single.select("id", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = saved(buckets.join(shared, "band"))
-    tried = saved(likely(buckets.where("id != a").select("a", F.col("id").alias("b")).distinct(), single))
+    buckets = saved(buckets.join(buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band"))
+    # What other documents were copied from meets more of them than any copy does.
+    met = buckets.groupBy("id").agg(F.sum("size").alias("met"))
+    buckets = saved(buckets.join(met, "id").select("band", "id", "met"))
     suspects = saved(texts.join(buckets.select("id").distinct(), "id"))
-    links = saved(confirm(tried, suspects))
-    roots = components(links)
-
-    grouped = buckets.join(roots.withColumnRenamed("node", "id"), "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
-    split = grouped.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(F.max_by("root", "n").alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
-    mixed = saved(grouped.join(split, "band"))
-    outside = mixed.where("root != main").select("band", F.col("id").alias("a"), F.col("root").alias("root_a"))
-    rest = mixed.select("band", F.col("id").alias("b"), "root", "main").join(outside, "band").where("root != root_a and (root = main or a < b)")
-    more = likely(rest.select("a", "b").distinct(), single)
-    more = more.join(tried.select(F.col("b").alias("a"), F.col("a").alias("b")).union(tried.select("a", "b")), ["a", "b"], "left_anti")
-    found = saved(confirm(saved(more), suspects))
+    roots = links = None
+    for turn in range(TURNS):
+        mixed = apart(buckets, roots)
+        head = mixed.groupBy("band").agg(F.max(F.struct(F.xxhash64("id", F.lit(turn)) if turn else F.col("met"), "id", "root")).alias("head"))
+        pairs = mixed.join(head, "band").where("root != head.root").select(F.col("head.id").alias("a"), F.col("id").alias("b"))
+        found = saved(confirm(saved(likely(pairs.distinct(), single)), suspects))
+        links = found if links is None else links.union(found)
+        roots = components(links)
+
+    # Groups that share buckets are families; within one, whole blocks are compared.
+    mixed = saved(apart(buckets, roots))
+    family = components(mixed.join(mixed.groupBy("band").agg(F.min("id").alias("low")), "band").select("id", "low")).toDF("id", "family")
+    rest = single.drop("bands").join(mixed.select("id", "root").distinct(), "id").join(family, "id", "left").withColumn("family", F.coalesce("family", "id"))
+    near = saved(compare_blocks(rest.withColumn("text", F.lit(None).cast("string"))).select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    found = saved(compare_blocks(rest.join(near, "id").join(suspects, "id")))
     copies = known.where("n_shingles > 0 and id is not null").join(sets, "content").where("id != first").select("id", "first")
     roots = components(roots.union(found).union(copies))
 
