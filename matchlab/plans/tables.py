@@ -8,6 +8,8 @@ whether to write, show or count.
 
 from __future__ import annotations
 
+import hashlib
+import os
 from collections.abc import Callable
 from datetime import datetime, timezone
 
@@ -190,6 +192,11 @@ def events_for_competitions(spark: SparkSession, data_dir: str,
 
 # --- Snapshots ------------------------------------------------------------------------------
 
+def _snapshot_root(spark: SparkSession, data_dir: str) -> str:
+    """Snapshot folder of ``data_dir``: one per input folder."""
+    return shared_dir(spark, "snapshots", hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:16])
+
+
 def _today() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%d")
 
@@ -198,11 +205,11 @@ def snapshot_dataset(spark: SparkSession, data_dir: str, root: str | None = None
                      snapshot_date: str | None = None) -> DataFrame:
     """Write dated copies of the flat match and event tables, then read the date back.
 
-    ``root`` defaults to ``snapshots`` under the shared checkpoint folder and
+    ``root`` defaults to a folder for ``data_dir`` under the shared checkpoint folder and
     ``snapshot_date`` to today's UTC date. Returns one row per table with the
     number of rows read back.
     """
-    root = root or shared_dir(spark, "snapshots")
+    root = root or _snapshot_root(spark, data_dir)
     snapshot_date = snapshot_date or _today()
     snapshots.write_snapshot(compile_matches(spark, data_dir), root, "matches", snapshot_date)
     snapshots.write_snapshot(compile_events(spark, data_dir), root, "events", snapshot_date)
@@ -220,7 +227,7 @@ def load_snapshot(spark: SparkSession, data_dir: str, root: str | None = None,
     Without a date, the newest written date is loaded; if none was ever
     written, a snapshot of ``data_dir`` is taken first.
     """
-    root = root or shared_dir(spark, "snapshots")
+    root = root or _snapshot_root(spark, data_dir)
     if snapshot_date is None:
         dates = snapshots.snapshot_dates(spark, root, "events")
         if not dates:

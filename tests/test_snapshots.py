@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 
+from matchlab.plans import tables
 from matchlab.sources.snapshots import read_snapshot, snapshot_dates, write_snapshot
 
 
@@ -20,3 +21,9 @@ def test_snapshot_round_trip_and_overwrite(spark):
     assert read_snapshot(spark, root, "matches", "20240102").count() == 1
     with pytest.raises(FileNotFoundError):
         read_snapshot(spark, root, "matches", "20991231")
+
+
+def test_each_input_folder_has_its_own_snapshots(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir, small_dir):
+        loaded = tables.load_snapshot(spark, folder).agg({"events": "sum"}).first()[0]
+        assert loaded == tables.compile_events(spark, folder).count()
