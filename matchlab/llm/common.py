@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlab.session import ensure_checkpoint_dir
+from matchlab.session import ensure_checkpoint_dir, shared_dir
 
 # Bytes that end a word map to a blank; A-Z map to a-z. Digits, letters and
 # every byte of a non-ASCII character stay, so a word is a run of those.
@@ -26,6 +27,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``saved``, but as a compressed table of columns.
+
+    For large intermediate tables of which later steps read some columns only.
+    The rows may come back in other partitions.
+    """
+    path = shared_dir(df.sparkSession, f"rows-{uuid.uuid4().hex}")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def plain_words(text: str | None) -> list[bytes]:
     """Words of letters and digits, A-Z lower-cased, as UTF-8; none for null."""
     return (text or "").encode("utf-8", "replace").translate(_WORD_BYTES).split()

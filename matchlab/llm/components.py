@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlab.llm.common import saved
+from matchlab.llm.common import stored
 
 
 def _forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -42,7 +42,7 @@ def components(links: DataFrame) -> DataFrame:
     logarithm of the component size.
     """
     a, b = (F.col(c) for c in links.columns[:2])
-    stars = saved(
+    stars = stored(
         links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
         .mapInPandas(_forest, "node long, root long")
     )
@@ -60,4 +60,4 @@ def components(links: DataFrame) -> DataFrame:
             F.when(F.col("root") == F.col("low"), F.col("node")).otherwise(F.col("root")).alias("node"),
             F.col("low").alias("root"),
         ).union(low)
-        stars = saved(down.distinct())
+        stars = stored(down.distinct())

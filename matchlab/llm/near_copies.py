@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from matchlab.llm.common import saved
+from matchlab.llm.common import stored
 from matchlab.llm.components import components
 
 WORDS = 4
@@ -200,7 +200,7 @@ def compare_blocks(rows: DataFrame) -> DataFrame:
     """
     rows = rows.withColumn("size", F.floor(F.log("n_shingles") / F.log(F.lit(100 / PERCENT))))
     parts = rows.groupBy("family", "size").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    blocks = saved(parts.select("family", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("block")))
+    blocks = stored(parts.select("family", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("block")))
     other = blocks.toDF("family", "size_b", "block_b")
     tasks = blocks.join(other, "family").where("size_b = size + 1 or size_b = size and block_b >= block")
     tasks = tasks.withColumn("task", F.xxhash64("family", "size", "block", "size_b", "block_b"))
@@ -227,31 +227,31 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     in full, in blocks, and no pair that shares a bucket is left open.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    known = saved(texts.select("id", F.pandas_udf(_profile, PROFILE)("text").alias("p")).select("id", "p.*"))
+    known = stored(texts.select("id", F.pandas_udf(_profile, PROFILE)("text").alias("p")).select("id", "p.*"))
     sets = known.where("n_shingles > 0 and id is not null").groupBy("content").agg(F.min("id").alias("first"))
-    single = saved(known.join(sets.select(F.col("first").alias("id"), F.col("content").alias("own")), "id").where("content = own")
+    single = stored(known.join(sets.select(F.col("first").alias("id"), F.col("content").alias("own")), "id").where("content = own")
                    .select("id", "n_shingles", "sketch", "bands"))
     buckets = single.select("id", F.explode("bands").alias("band"))
-    buckets = saved(buckets.join(buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band"))
+    buckets = stored(buckets.join(buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band"))
     # What other documents were copied from meets more of them than any copy does.
     met = buckets.groupBy("id").agg(F.sum("size").alias("met"))
-    buckets = saved(buckets.join(met, "id").select("band", "id", "met"))
-    suspects = saved(texts.join(buckets.select("id").distinct(), "id"))
+    buckets = stored(buckets.join(met, "id").select("band", "id", "met"))
+    suspects = stored(texts.join(buckets.select("id").distinct(), "id"))
     roots = links = None
     for turn in range(TURNS):
         mixed = apart(buckets, roots)
         head = mixed.groupBy("band").agg(F.max(F.struct(F.xxhash64("id", F.lit(turn)) if turn else F.col("met"), "id", "root")).alias("head"))
         pairs = mixed.join(head, "band").where("root != head.root").select(F.col("head.id").alias("a"), F.col("id").alias("b"))
-        found = saved(confirm(saved(likely(pairs.distinct(), single)), suspects))
+        found = stored(confirm(stored(likely(pairs.distinct(), single)), suspects))
         links = found if links is None else links.union(found)
         roots = components(links)
 
     # Groups that share buckets are families; within one, whole blocks are compared.
-    mixed = saved(apart(buckets, roots))
+    mixed = stored(apart(buckets, roots))
     family = components(mixed.join(mixed.groupBy("band").agg(F.min("id").alias("low")), "band").select("id", "low")).toDF("id", "family")
     rest = single.drop("bands").join(mixed.select("id", "root").distinct(), "id").join(family, "id", "left").withColumn("family", F.coalesce("family", "id"))
-    near = saved(compare_blocks(rest.withColumn("text", F.lit(None).cast("string"))).select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    found = saved(compare_blocks(rest.join(near, "id").join(suspects, "id")))
+    near = stored(compare_blocks(rest.withColumn("text", F.lit(None).cast("string"))).select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    found = stored(compare_blocks(rest.join(near, "id").join(suspects, "id")))
     copies = known.where("n_shingles > 0 and id is not null").join(sets, "content").where("id != first").select("id", "first")
     roots = components(roots.union(found).union(copies))
 
