@@ -149,17 +149,18 @@ class Trial:
 
 
 def tune(learner: Learner, task: Task, train: DataFrame, n_candidates: int = 10,
-         seed: int = DEFAULT_SEED, inner_folds: int = INNER_FOLDS) -> tuple[dict[str, Any], list[Trial]]:
+         seed: int = DEFAULT_SEED, inner_folds: int = INNER_FOLDS,
+         parallelism: int = 4) -> tuple[dict[str, Any], list[Trial]]:
     """Seeded random search scored by inner cross-validation on ``train``.
 
     Inner folds use ``md5('<seed+1>:' || match_id)``. A candidate's score is
     the mean of its per-fold Brier scores (RMSE for regression); the lowest
-    wins, ties to the earlier candidate.
+    wins, ties to the earlier candidate. ``parallelism`` candidates are fitted at once.
     """
     train = train.withColumn("_inner", fold_of("match_id", seed + 1, inner_folds))
     present = sorted(r["_inner"] for r in train.select("_inner").distinct().collect())
-    trials = []
-    for i, params in enumerate(candidates(learner, n_candidates, seed)):
+
+    def attempt(i: int, params: dict[str, Any]) -> Trial:
         try:
             parts = []
             for j in present:
@@ -173,7 +174,10 @@ def tune(learner: Learner, task: Task, train: DataFrame, n_candidates: int = 10,
         except Exception as exc:
             log.warning("candidate %s of %s failed: %s", i, learner.id, exc)
             scored = None
-        trials.append(Trial(i, params, scored))
+        return Trial(i, params, scored)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        trials = list(pool.map(attempt, *zip(*enumerate(candidates(learner, n_candidates, seed)))))
     scored_trials = [t for t in trials if t.score is not None]
     if not scored_trials:
         return learner.defaults(), trials

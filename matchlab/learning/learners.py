@@ -11,21 +11,23 @@ Methods MLlib does not ship are built from its parts:
   then a forest on 63.2% subsamples without replacement;
 * pruned forest: a forest, then a second forest on the features the first
   found important;
-* random-cut forest: features are cut at random points (seeded) so trees
-  can only split there, several sub-forests averaged;
+* random-cut forest: many random cuts of every feature become yes/no columns,
+  of which each split tries a few;
 * AdaBoost (Breiman, Freund, SAMME): rounds of weighted decision trees,
   the weights a column, votes from an aggregate of the weighted error;
 * linear discriminant analysis: class means and the pooled covariance from
   one aggregate each, scored as a softmax of linear expressions;
 * kernel support vector machine: an explicit feature map (identity,
-  polynomial, random Fourier or random sigmoid features) feeding one-vs-rest
-  linear SVMs whose margins a multinomial logistic fit turns into probabilities;
+  polynomial, random Fourier or random sigmoid features) feeding one linear
+  machine per class, solved by Newton steps that are weighted least-squares
+  fits; a multinomial logistic fit turns the margins into probabilities;
 * gradient boosting for several classes: one binary boosted model per class,
   probabilities normalised.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -33,8 +35,8 @@ from typing import Any
 
 import numpy as np
 from pyspark.ml.classification import (
-    DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
-    MultilayerPerceptronClassifier, NaiveBayes, OneVsRest, RandomForestClassifier,
+    DecisionTreeClassifier, GBTClassifier, LogisticRegression,
+    MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -135,23 +137,6 @@ class SingleModel:
         return out.withColumn("probability", array_to_vector(F.col(arr))).drop(arr)
 
 
-class AveragedModel:
-    """Mean of the class probabilities of several models, each with its own feature map."""
-
-    def __init__(self, members: list[tuple[Any, Any]], k: int):
-        self.members, self.k = members, k
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        arrays = []
-        for model, fmap in self.members:
-            feats = fmap(F.col(FEATURES)) if fmap else F.col(FEATURES)
-            df, arr = _probs_from(model, df, feats, self.k)
-            arrays.append(arr)
-        mean = F.array(*[sum((F.col(a)[i] for a in arrays), F.lit(0.0)) / F.lit(float(len(arrays)))
-                         for i in range(self.k)])
-        return df.withColumn("probability", array_to_vector(mean)).drop(*arrays)
-
-
 class RegressionModel:
     """An MLlib regressor (or several, averaged) behind optional feature maps."""
 
@@ -182,56 +167,55 @@ def slice_map(indices: Sequence[int]):
     return fmap
 
 
-def cut_map(cuts: list[np.ndarray]):
-    """Replace feature j by the number of its cut points below the value."""
-    def fmap(v: Column) -> Column:
-        a = vector_to_array(v)
-        cols = []
-        for j, cj in enumerate(cuts):
-            cols.append(sum((F.when(a[j] > F.lit(float(c)), 1.0).otherwise(0.0) for c in cj), F.lit(0.0)))
-        return array_to_vector(F.array(*cols))
-    return fmap
+def cut_map(features: np.ndarray, cuts: np.ndarray):
+    """One yes/no column per cut: is the value of its feature above it?"""
+    return lambda v: _mapped_array(v, lambda a: F.zip_with(
+        _constant(features.astype(float).tolist()), _constant(cuts.tolist()),
+        lambda j, c: (F.get(a, j.cast("int")) > c).cast("double")))
 
 
 def linear_combo(a: Column, w: np.ndarray) -> Column:
     return sum((a[j] * F.lit(float(w[j])) for j in range(len(w)) if w[j] != 0), F.lit(0.0))
 
 
+def _constant(values: list) -> Column:
+    """Numbers (or rows of numbers) as one array constant, however many there are."""
+    kind = "array<array<double>>" if isinstance(values[0], list) else "array<double>"
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
+def _mapped_array(v: Column, change) -> Column:
+    """``change`` applied to the values of a vector, which are unpacked only once."""
+    return array_to_vector(F.transform(F.array(vector_to_array(v)), change)[0])
+
+
 def kernel_map(kind: str, gamma: float, p: int, seed: int, dims: int = 64):
     """Explicit feature map of a kernel on standardised features."""
     rng = np.random.default_rng(seed)
     if kind == "linear":
         return None
     if kind == "polynomial":
-        scale = math.sqrt(gamma)
+        pairs = [(i, j) for i in range(p) for j in range(i, p)]
 
         def poly(v: Column) -> Column:
-            a = vector_to_array(v)
-            base = [a[j] * F.lit(scale) for j in range(p)]
-            terms = list(base)
-            for i in range(p):
-                for j in range(i, p):
-                    terms.append(base[i] * base[j])
-            return array_to_vector(F.array(*terms))
+            first, second = (_constant([float(pair[side]) for pair in pairs]) for side in (0, 1))
+            return _mapped_array(v, lambda a: F.concat(
+                F.transform(a, lambda x: x * math.sqrt(gamma)),
+                F.zip_with(first, second, lambda i, j: F.get(a, i.cast("int")) * F.get(a, j.cast("int")) * gamma)))
         return poly
     if kind == "radial":
         w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(dims, p))
         b = rng.uniform(0.0, 2.0 * math.pi, size=dims)
-        amp = math.sqrt(2.0 / dims)
-
-        def rff(v: Column) -> Column:
-            a = vector_to_array(v)
-            return array_to_vector(F.array(*[
-                F.lit(amp) * F.cos(linear_combo(a, w[d]) + F.lit(float(b[d]))) for d in range(dims)]))
-        return rff
+        return lambda v: _mapped_array(v, lambda a: F.zip_with(
+            _constant(w.tolist()), _constant(b.tolist()), lambda row, shift: F.cos(_dot(a, row) + shift) * math.sqrt(2.0 / dims)))
     if kind == "sigmoid":
         w = rng.normal(0.0, 1.0, size=(dims, p))
-
-        def sig(v: Column) -> Column:
-            a = vector_to_array(v)
-            return array_to_vector(F.array(*[
-                F.tanh(F.lit(gamma) * linear_combo(a, w[d])) / F.lit(math.sqrt(dims)) for d in range(dims)]))
-        return sig
+        return lambda v: _mapped_array(v, lambda a: F.transform(
+            _constant(w.tolist()), lambda row: F.tanh(_dot(a, row) * gamma) / math.sqrt(dims)))
     raise ValueError(f"unknown kernel {kind!r}")
 
 
@@ -285,9 +269,7 @@ def _fit_on(est, data: DataFrame, fmap):
 
 def _wrap(task: str, members: list[tuple[Any, Any]], k: int):
     if task == "classif":
-        if len(members) == 1:
-            return SingleModel(members[0][0], k, members[0][1])
-        return AveragedModel(members, k)
+        return SingleModel(members[0][0], k, members[0][1])
     return RegressionModel(members)
 
 
@@ -317,7 +299,11 @@ class PrunedForest(Learner):
 
 
 class RandomCutForest(Learner):
-    """Sub-forests on randomly cut features; trees split only at the random cut points."""
+    """A forest that splits at random points instead of the best ones.
+
+    Every feature gets ``cuts_drawn`` random cuts within its range. A split tries
+    ``mtry * cuts`` of all these, drawn anew for each node, and takes the best.
+    """
 
     def fit(self, data, params, k, seed):
         p = n_features(data)
@@ -325,19 +311,13 @@ class RandomCutForest(Learner):
         row = data.select(*[F.min(arr[j]).alias(f"lo{j}") for j in range(p)],
                           *[F.max(arr[j]).alias(f"hi{j}") for j in range(p)]).first()
         rng = np.random.default_rng(seed)
-        subs = params["sub_forests"]
-        trees = max(1, params["trees"] // subs)
-        mtry = str(min(params["mtry"], p))
-        members = []
-        for s in range(subs):
-            cuts = [np.sort(rng.uniform(row[f"lo{j}"], row[f"hi{j}"], size=params["cuts"]))
-                    if row[f"hi{j}"] > row[f"lo{j}"] else np.array([row[f"lo{j}"]])
-                    for j in range(p)]
-            fmap = cut_map(cuts)
-            est = _forest(self.task, numTrees=trees, maxDepth=params["max_depth"], bootstrap=False,
-                          featureSubsetStrategy=mtry, seed=seed + s)
-            members.append((_fit_on(est, data, fmap), fmap))
-        return _wrap(self.task, members, k)
+        drawn = params["cuts_drawn"]
+        cuts = np.concatenate([rng.uniform(row[f"lo{j}"], row[f"hi{j}"], drawn) for j in range(p)])
+        fmap = cut_map(np.repeat(np.arange(p), drawn), cuts)
+        tried = min(params["mtry"], p) * params["cuts"]
+        est = _forest(self.task, numTrees=params["trees"], maxDepth=params["max_depth"], bootstrap=False,
+                      featureSubsetStrategy=str(tried), seed=seed)
+        return _wrap(self.task, [(_fit_on(est, data, fmap), fmap)], k)
 
 
 # --- AdaBoost ------------------------------------------------------------------------------
@@ -496,57 +476,119 @@ class DecisionTree(Learner):
 
 # --- Kernel machines -----------------------------------------------------------------------------
 
-ROWS_PER_SOLVER_PARTITION = 1_000_000
+SOLVER_STEPS = 25
+# Residuals beyond this many standard deviations count linearly, not squared.
+HUBER = 1.35
+
+
+def _least_squares(data: DataFrame, features: str, label: str, weight: str, reg: float):
+    """Ridge fit by normal equations: one pass over the rows."""
+    return LinearRegression(featuresCol=features, labelCol=label, weightCol=weight, regParam=reg,
+                            solver="normal", standardization=False).fit(data)
+
+
+def _with_prediction(model, df: DataFrame, features: str, name: str) -> DataFrame:
+    return model.copy().setFeaturesCol(features).setPredictionCol(name).transform(df)
+
+
+def fit_margins(data: DataFrame, features: str, k: int, cost: float) -> list:
+    """One linear machine with squared hinge loss per class.
+
+    A Newton step on that loss is a least-squares fit to the rows inside the
+    margin. It is repeated until the loss of no class changes; the best step counts.
+    """
+    for c in range(k):
+        data = data.withColumn(f"_y{c}", F.when(F.col(LABEL) == c, 1.0).otherwise(-1.0))
+    machines, best, left = [None] * k, [(math.inf, None)] * k, set(range(k))
+    for _ in range(SOLVER_STEPS):
+        scored = data
+        for c in left:
+            if machines[c] is None:
+                scored = scored.withColumn(f"_m{c}", F.lit(0.0))
+            else:
+                scored = _with_prediction(machines[c], scored, features, f"_m{c}")
+            scored = scored.withColumn(f"_gap{c}", F.greatest(1 - F.col(f"_y{c}") * F.col(f"_m{c}"), F.lit(0.0)))
+            scored = scored.withColumn(f"_in{c}", (F.col(f"_gap{c}") > 0).cast("double"))
+        sums = scored.agg(*[F.sum(f"_in{c}").alias(f"n{c}") for c in left],
+                          *[F.sum(F.col(f"_gap{c}") ** 2).alias(f"loss{c}") for c in left]).first()
+        for c in sorted(left):
+            size = 0.0 if machines[c] is None else float(machines[c].coefficients.norm(2)) ** 2
+            loss = cost * sums[f"loss{c}"] + size
+            if machines[c] is not None:
+                if loss >= best[c][0] * (1 - 1e-6):
+                    left.remove(c)
+                    continue
+                best[c] = (loss, machines[c])
+            if not sums[f"n{c}"]:
+                left.remove(c)
+                continue
+            machines[c] = _least_squares(scored, features, f"_y{c}", f"_in{c}", 1.0 / (cost * sums[f"n{c}"]))
+        if not left:
+            break
+    return [model for _, model in best]
+
+
+def fit_robust(data: DataFrame, features: str, cost: float):
+    """Linear fit with Huber loss, by least squares with smaller weights for far rows.
+
+    The first fit's residuals set the distance from which a row counts as far.
+    """
+    weighted = data.withColumn("_weight", F.lit(1.0))
+    total, near, before, model = data.count(), None, math.inf, None
+    for _ in range(SOLVER_STEPS):
+        model = _least_squares(weighted, features, TARGET, "_weight", 1.0 / (cost * total))
+        far = _with_prediction(model, data, features, "_fit").withColumn("_far", F.abs(F.col(TARGET) - F.col("_fit")))
+        if near is None:
+            # The median distance of normal residuals is 0.6745 standard deviations.
+            near = HUBER * far.agg(F.percentile_approx("_far", 0.5, 1000)).first()[0] / 0.6745
+            if near <= 0:
+                break
+        weighted = far.withColumn("_weight", F.when(F.col("_far") > near, near / F.col("_far")).otherwise(1.0))
+        huber = F.when(F.col("_far") > near, 2 * near * F.col("_far") - near ** 2).otherwise(F.col("_far") ** 2)
+        total, loss = weighted.agg(F.sum("_weight"), F.sum(huber)).first()
+        loss = cost * loss + float(model.coefficients.norm(2)) ** 2
+        if loss >= before * (1 - 1e-4):
+            break
+        before = loss
+    return model
 
 
 class KernelMachine(Learner):
-    """Linear SVMs (or a Huber regression) on an explicit kernel feature map."""
+    """Maximum-margin machines (or a robust regression) on an explicit kernel feature map."""
 
     def fit(self, data, params, k, seed):
-        p = n_features(data)
-        n = data.count()
-        fmap = kernel_map(params["kernel"], params["gamma"], p, seed)
-        reg = 1.0 / (max(n, 1) * params["cost"])
-        col = _uniq("km")
+        fmap = kernel_map(params["kernel"], params["gamma"], n_features(data), seed)
         label = TARGET if self.task == "regr" else LABEL
-        # The map is evaluated once and kept: every solver iteration is a pass
-        # over the mapped rows, which must not recompute the map or its input.
-        # One partition per million rows at most: each iteration then runs as
-        # few tasks as the row count needs, with no shuffle to get there.
-        parts = max(1, min(data.rdd.getNumPartitions(), math.ceil(n / ROWS_PER_SOLVER_PARTITION)))
-        mapped = (data.select(label, FEATURES).coalesce(parts)
-                  .withColumn(col, fmap(F.col(FEATURES)) if fmap else F.col(FEATURES))
+        # Every solver step is a pass over the mapped rows, so the map is evaluated once.
+        mapped = (data.select(label, (fmap(F.col(FEATURES)) if fmap else F.col(FEATURES)).alias("_mapped"))
                   .persist(StorageLevel.MEMORY_AND_DISK))
         try:
             if self.task == "regr":
-                model = LinearRegression(featuresCol=col, labelCol=TARGET, loss="huber", regParam=reg,
-                                         maxIter=100).fit(mapped)
-                return RegressionModel([(model, fmap)])
-            ovr = OneVsRest(classifier=LinearSVC(regParam=reg, maxIter=50), featuresCol=col,
-                            labelCol=LABEL, predictionCol="_ovr", parallelism=k).fit(mapped)
+                return RegressionModel([(fit_robust(mapped, "_mapped", params["cost"]), fmap)])
+            machines = fit_margins(mapped, "_mapped", k, params["cost"])
             calib = LogisticRegression(featuresCol="_margins", labelCol=LABEL, family="multinomial",
-                                       regParam=1e-4, maxIter=100).fit(_margins_of(ovr, mapped))
-            return KernelModel(fmap, col, ovr, calib, k)
+                                       regParam=1e-4, maxIter=100).fit(_margins_of(machines, mapped))
+            return KernelModel(fmap, machines, calib, k)
         finally:
             mapped.unpersist()
 
 
-def _margins_of(ovr, df: DataFrame) -> DataFrame:
-    """One-vs-rest margins under ``_margins``. The fitted model writes them to
-    the default ``rawPrediction`` column, as it fails when that is renamed."""
-    return ovr.transform(df).withColumnRenamed("rawPrediction", "_margins")
+def _margins_of(machines: list, df: DataFrame) -> DataFrame:
+    """The margin of every class as the vector ``_margins``."""
+    names = [f"_m{c}" for c in range(len(machines))]
+    for name, machine in zip(names, machines):
+        df = _with_prediction(machine, df, "_mapped", name)
+    return df.withColumn("_margins", array_to_vector(F.array(*names))).drop(*names)
 
 
 class KernelModel:
-    def __init__(self, fmap, col, ovr, calib, k):
-        self.fmap, self.col, self.ovr, self.calib, self.k = fmap, col, ovr, calib, k
+    def __init__(self, fmap, machines, calib, k):
+        self.fmap, self.machines, self.calib, self.k = fmap, machines, calib, k
 
     def transform(self, df: DataFrame) -> DataFrame:
-        mapped = df.withColumn(self.col, self.fmap(F.col(FEATURES)) if self.fmap else F.col(FEATURES))
-        scored = _margins_of(self.ovr, mapped)
-        out, arr = _probs_from(self.calib, scored, "_margins", self.k)
-        return (out.withColumn("probability", array_to_vector(F.col(arr)))
-                .drop(arr, self.col, "_margins", "_ovr"))
+        mapped = df.withColumn("_mapped", self.fmap(F.col(FEATURES)) if self.fmap else F.col(FEATURES))
+        out, arr = _probs_from(self.calib, _margins_of(self.machines, mapped), "_margins", self.k)
+        return out.withColumn("probability", array_to_vector(F.col(arr))).drop(arr, "_mapped", "_margins")
 
 
 # --- Gradient boosting ------------------------------------------------------------------------------
@@ -603,7 +645,7 @@ class BoostedTrees(Learner):
 
 # --- Catalogue ------------------------------------------------------------------------------------
 
-DEEP = 12  # depth of "unpruned" forest trees; enough to isolate rows of the model tables
+DEEP = 30  # depth of unpruned forest trees, the deepest that Spark ML grows
 FOREST_TREES = 500
 SVM_SPACE = {"kernel": Choice(("linear", "polynomial", "radial", "sigmoid"), "radial"),
              "cost": FloatParam(0.001, 100.0, 0.001), "gamma": FloatParam(0.001, 1.0, 0.001)}
@@ -617,7 +659,7 @@ def classification_learners(trees: int = FOREST_TREES) -> dict[str, Learner]:
         "rf.regularized": PrunedForest("rf.regularized", "classif", fixed={"trees": trees, "max_depth": DEEP}),
         "rf.extra": RandomCutForest("rf.extra", "classif",
                                     space={"mtry": IntParam(4, 7, 4), "cuts": IntParam(1, 5, 1)},
-                                    fixed={"trees": trees, "sub_forests": 5, "max_depth": DEEP}),
+                                    fixed={"trees": trees, "cuts_drawn": 32, "max_depth": DEEP}),
         "adaboost.m1": AdaBoost("adaboost.m1", "classif",
                                 space={"rule": Choice(("Breiman", "Freund"), "Breiman"),
                                        "rounds": IntParam(1, 100, 100), "depth": IntParam(1, 30, 30)}),
@@ -646,7 +688,7 @@ def regression_learners(trees: int = FOREST_TREES) -> dict[str, Learner]:
         "rf.regularized": PrunedForest("rf.regularized", "regr", fixed={"trees": trees, "max_depth": DEEP}),
         "rf.extra": RandomCutForest("rf.extra", "regr",
                                     space={"mtry": IntParam(4, 7, 4), "cuts": IntParam(1, 5, 1)},
-                                    fixed={"trees": trees, "sub_forests": 5, "max_depth": DEEP}),
+                                    fixed={"trees": trees, "cuts_drawn": 32, "max_depth": DEEP}),
         "glm": ElasticNet("glm", "regr",
                           space={"alpha": FloatParam(0.0, 1.0, 1.0), "s": FloatParam(0.0, 1.0, 0.01)}),
         "svm": KernelMachine("svm", "regr", space=dict(SVM_SPACE), scale=True),
