@@ -8,10 +8,9 @@ newest listing version of each match and unnests the manager lists.
 
 Plan shape: the listed-match filter is a semi join (Spark broadcasts the
 match ids only when their measured size is under the broadcast threshold,
-otherwise it shuffles both sides on ``match_id``); exact re-delivered copies
-are removed by an aggregate that first combines copies inside each input
-partition, so a hot group of copies never lands in one task; the clock
-windows are all partitioned by ``match_id``.
+otherwise it shuffles both sides on ``match_id``); the clocks and the removal
+of re-delivered copies are windows partitioned by ``match_id``. So the event
+log is shuffled once, and columns that a job does not use are never read.
 """
 
 from __future__ import annotations
@@ -96,10 +95,19 @@ def flatten_events(events: DataFrame) -> DataFrame:
     )
 
 
-def distinct_events(flat: DataFrame) -> DataFrame:
-    """Drop re-delivered copies. Copies are equal in every column, so a plain
-    ``distinct`` (a hash aggregate with a map-side combine) keeps one per id."""
-    return flat.distinct()
+# Order of events within a match; the id breaks ties of a repeated index.
+EVENT_ORDER = ("event_index", "id")
+
+
+def drop_copies(flat: DataFrame) -> DataFrame:
+    """Keep one row per event id of a match; rows without an id all stay.
+
+    Copies are equal in every column, so in event order each follows its twin.
+    The possession features need the same order, so they sort no further.
+    """
+    before = F.lag("id").over(Window.partitionBy("match_id").orderBy(*EVENT_ORDER))
+    return (flat.withColumn("_copy", F.coalesce(before == F.col("id"), F.lit(False)))
+            .where(~F.col("_copy")).drop("_copy"))
 
 
 def add_clocks(flat: DataFrame) -> DataFrame:
@@ -132,12 +140,12 @@ def add_clocks(flat: DataFrame) -> DataFrame:
 def compile_events(events: DataFrame, matches: DataFrame) -> DataFrame:
     """Flat event table: one row per distinct event id of a listed match.
 
-    Copies are combined before the shuffle (``distinct``), then rows are
-    clustered by ``match_id`` once; every later window of a match, here and in
-    the possession features, reuses that clustering.
+    Rows are clustered by ``match_id`` once; every window of a match, here and in
+    the possession features, reuses that clustering. Copies change no clock, so
+    they go last, in the order that later windows use.
     """
     flat = flatten_events(events).join(listed_match_ids(matches), "match_id", "left_semi")
-    return add_clocks(distinct_events(flat).repartition("match_id")).select(*FLAT_EVENT_COLUMNS)
+    return drop_copies(add_clocks(flat)).select(*FLAT_EVENT_COLUMNS)
 
 
 def _manager(side_list: Column, n_side: Column, row: Column, field: str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import EXPULSION_CARDS, to_ms
-from .possession import EVENT_ORDER
+from .cleaning import EVENT_ORDER
 
 METRIC_COLUMNS = [
     "avg_recovery_time", "avg_player_possession", "shots", "expulsions", "passes",
@@ -129,14 +129,13 @@ def match_goals_check(latest: DataFrame, flat: DataFrame) -> DataFrame:
     ``latest`` is the newest listing version per match (nested). Goals per
     match and team are aggregated first, then joined to the listing once.
     """
-    goals = (flat
-             .where((F.col("type_name") == "Shot") & (F.col("shot_outcome_name") == "Goal")
-                    & F.col("team_id").isNotNull())
-             .groupBy("match_id", "team_id").agg(F.count(F.lit(1)).alias("goals")))
-    per_match = (flat.groupBy("match_id").agg(F.count(F.lit(1)).alias("_events"))
-                 .join(goals.groupBy("match_id").agg(
-                     F.map_from_entries(F.collect_list(F.struct("team_id", "goals"))).alias("_goals")),
-                     "match_id", "left"))
+    goal = (F.col("type_name") == "Shot") & (F.col("shot_outcome_name") == "Goal")
+    per_match = (flat.groupBy("match_id", "team_id")
+                 .agg(F.count(F.lit(1)).alias("events"), _n(goal).alias("goals"))
+                 .groupBy("match_id")
+                 .agg(F.sum("events").alias("_events"),
+                      F.map_from_entries(F.collect_list(F.when(
+                          F.col("team_id").isNotNull(), F.struct("team_id", "goals")))).alias("_goals")))
     listing = latest.select(
         "match_id", "home_score", "away_score",
         F.col("home_team.home_team_id").alias("_home_id"),

@@ -21,9 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import seconds, to_ms
 from ..functions.runs import UNBOUNDED, run_start
-
-# Order of events within a match; the id breaks ties of a repeated index.
-EVENT_ORDER = ("event_index", "id")
+from .cleaning import EVENT_ORDER
 
 FEATURE_COLUMNS = [
     "offensive_phase", "time_in_offensive_phase", "time_in_last_defensive_phase",

@@ -9,6 +9,8 @@ from __future__ import annotations
 import json
 
 from matchlab.operators.cleaning import compile_events, compile_matches, shot_context
+from matchlab.operators.metrics import successful_passes
+from matchlab.operators.possession import make_features
 from matchlab.sources.schemas import DDL
 
 
@@ -69,6 +71,18 @@ def test_clock_end_locations_and_null_sentinel(spark):
     assert got["e2"]["time_in_poss"] == 2769.5
 
 
+def test_events_are_shuffled_once_and_unused_columns_not_read(spark):
+    """Copies of one event, delivered in several files, leave one row."""
+    events = _frame(spark, "match_events", [_event("e1", 1, 1, "00:00:01.000"),
+                                            _event("e2", 1, 1, "00:00:02.000")] * 50).repartition(7)
+    flat = compile_events(events, _frame(spark, "matches", [_match(1, None, None)]))
+    assert sorted(r["id"] for r in flat.collect()) == ["e1", "e2"]
+    plan = make_features(flat)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(match_id") <= 2  # events, and matches if not broadcast
+    assert [r["passes"] for r in successful_passes(flat).collect()] == [2]
+    assert "end_location" not in successful_passes(flat)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_shot_geometry(spark):
     frame = [{"location": [111.0, 39.0], "teammate": False, "position": {"name": "Centre Back"}},
              {"location": [119.0, 40.0], "teammate": False, "position": {"name": "Goalkeeper"}},
