@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from matchlab.llm.common import stored
 
 
+# Parts that the pairs of one node are split into.
+PARTS = 64
+
+
 def _forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Union-find over one batch of links: each node with the smallest node it reaches there."""
     for batch in batches:
@@ -29,6 +33,17 @@ def _forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([p for p in found if p[0] != p[1]], columns=["node", "root"], dtype="int64")
 
 
+def _with_lowest(pairs: DataFrame) -> DataFrame:
+    """Pairs (node, near) with ``low``, the smallest ``near`` of their node.
+
+    One node can have most of the pairs, so they meet ``low`` in parts, not all in one task.
+    """
+    pairs = pairs.withColumn("part", F.pmod(F.xxhash64("near"), F.lit(PARTS)))
+    lows = pairs.groupBy("node", "part").agg(F.min("near").alias("low")).groupBy("node")
+    lows = lows.agg(F.min("low").alias("low"), F.collect_list("part").alias("parts"))
+    return pairs.join(lows.select("node", "low", F.explode("parts").alias("part")), ["node", "part"])
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest id reachable from every linked id.
 
@@ -53,11 +68,9 @@ def components(links: DataFrame) -> DataFrame:
             return stars
         mark = seen
         both = stars.union(stars.select("root", "node")).toDF("node", "near")
-        low = both.groupBy("node").agg(F.least("node", F.min("near")).alias("low"))
-        up = both.join(low, "node").where("near > node").select(F.col("near").alias("node"), F.col("low").alias("root"))
-        low = up.groupBy("node").agg(F.min("root").alias("low"))
-        down = up.join(low, "node").select(
-            F.when(F.col("root") == F.col("low"), F.col("node")).otherwise(F.col("root")).alias("node"),
-            F.col("low").alias("root"),
-        ).union(low)
+        up = _with_lowest(both).where("near > node").select(
+            F.col("near").alias("node"), F.least("node", "low").alias("near"))
+        down = _with_lowest(up).select(
+            F.when(F.col("near") == F.col("low"), F.col("node")).otherwise(F.col("near")).alias("node"),
+            F.col("low").alias("root"))
         stars = stored(down.distinct())

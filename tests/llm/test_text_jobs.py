@@ -49,6 +49,14 @@ def test_components_of_a_long_chain(spark):
     assert roots == {k: 0 for k in range(1, 61)} | {71: 70}
 
 
+def test_components_around_hubs(spark):
+    """One hub has the smallest id of its group, the other the largest."""
+    low = spark.range(2, 3001).selectExpr("1L as a", "id as b")
+    high = spark.range(4000, 6000).selectExpr("9000L as a", "id as b")
+    roots = dict(map(tuple, components(low.union(high)).collect()))
+    assert roots == {**{n: 1 for n in range(2, 3001)}, **{n: 4000 for n in [*range(4001, 6000), 9000]}}
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 2 ** 63, 1000).astype(np.uint64)
