@@ -1,13 +1,12 @@
 """Groups embeddings that are nearly equal.
 
-Vectors of one label are dealt to shards of bounded size. Every shard gets a
-hierarchical navigable small-world graph, and all vectors of the label are
-looked up in every one of its shards. Links are confirmed by exact cosine.
+Vectors of one label are dealt to shards of bounded size, and every two shards of
+a label are compared in full, in blocks. So every link is found, however the
+vectors lie: small groups beside a very large one too.
 """
 
 from __future__ import annotations
 
-import heapq
 import io
 from collections.abc import Iterator
 
@@ -21,112 +20,8 @@ from matchlab.llm.components import components
 
 COSINE = 0.93
 SHARD_ROWS = 4096
-NEIGHBOURS = 12
-BEAM = 32
-# Vectors of each shard that are looked up and also compared with all, and the
-# share of their links that the look-up must find.
-AUDITED, RECALL = 64, 0.99
-# A look-up goes on through vectors a little below the threshold.
-SLACK = 0.05
-
-
-class SmallWorld:
-    """Navigable graph over unit vectors, one row each."""
-
-    def __init__(self, vectors: np.ndarray, beam: int = BEAM):
-        self.vectors, self.beam = vectors, beam
-        n = len(vectors)
-        drawn = np.random.default_rng(n).random(n)
-        self.heights = np.minimum((-np.log(drawn) / np.log(NEIGHBOURS)).astype(int), 8)
-        self.layers: list[dict[int, list[int]]] = [{} for _ in range(self.heights.max(initial=0) + 1)]
-        self.top = 0
-        for node in range(n):
-            self._insert(node)
-        # Layer 0 in both directions, so that every vector can be reached.
-        links = {node: set(near) for node, near in self.layers[0].items()}
-        for node, near in self.layers[0].items():
-            for other in near:
-                links[other].add(node)
-        self.near = [np.fromiter(links[node], np.int64, len(links[node])) for node in range(n)]
-
-    def _insert(self, node: int) -> None:
-        height = self.heights[node]
-        if not node:
-            for layer in self.layers[:height + 1]:
-                layer[0] = []
-            return
-        query, entry, high = self.vectors[node], [self.top], self.heights[self.top]
-        for level in range(high, -1, -1):
-            layer = self.layers[level]
-            found = self._search(query, entry, layer, self.beam if level <= height else 1)
-            entry = [x for _, x in found]
-            if level <= height:
-                most = NEIGHBOURS if level else 2 * NEIGHBOURS
-                layer[node] = entry[:NEIGHBOURS]
-                for other in layer[node]:
-                    near = layer[other]
-                    near.append(node)
-                    if len(near) > most:
-                        order = np.argsort(-(self.vectors[near] @ self.vectors[other]), kind="stable")
-                        layer[other] = [near[k] for k in order[:most]]
-        for level in range(high + 1, height + 1):
-            self.layers[level][node] = []
-        if height > high:
-            self.top = node
-
-    def _search(self, query: np.ndarray, entry: list[int], near, beam: int) -> list[tuple[float, int]]:
-        """Best ``beam`` vectors that a best-first walk from ``entry`` meets, nearest first."""
-        seen = set(entry)
-        found = [(float(self.vectors[x] @ query), x) for x in entry]
-        todo = [(-s, x) for s, x in found]
-        heapq.heapify(todo)
-        heapq.heapify(found)
-        while todo:
-            score, node = heapq.heappop(todo)
-            if len(found) >= beam and -score < found[0][0]:
-                break
-            new = [x for x in near[node] if x not in seen]
-            if not new:
-                continue
-            seen.update(new)
-            for s, x in zip((self.vectors[new] @ query).tolist(), new):
-                if len(found) < beam:
-                    heapq.heappush(found, (s, x))
-                elif s > found[0][0]:
-                    heapq.heapreplace(found, (s, x))
-                else:
-                    continue
-                heapq.heappush(todo, (-s, x))
-        return sorted(found, reverse=True)
-
-    def within(self, query: np.ndarray, least: float, beam: int) -> np.ndarray:
-        """Vectors with a cosine of ``least`` or more, by a walk that widens from the nearest."""
-        entry = [self.top]
-        for layer in self.layers[:0:-1]:
-            if entry[0] in layer:
-                entry = [self._search(query, entry, layer, 1)[0][1]]
-        start = np.array([x for s, x in self._search(query, entry, self.layers[0], beam) if s >= least - SLACK], np.int64)
-        seen = np.zeros(len(self.vectors), bool)
-        seen[start] = True
-        while len(start):
-            near = np.unique(np.concatenate([self.near[x] for x in start]))
-            near = near[~seen[near]]
-            start = near[self.vectors[near] @ query >= least - SLACK]
-            seen[start] = True
-        at = np.flatnonzero(seen)
-        return at[self.vectors[at] @ query >= least]
-
-    def audited_beam(self, least: float) -> int:
-        """Smallest doubled beam at which a sample of look-ups finds its links."""
-        beam, n = self.beam, len(self.vectors)
-        sample = np.unique(np.linspace(0, n - 1, min(AUDITED, n)).astype(int))
-        truth = [set(np.flatnonzero(self.vectors @ self.vectors[k] >= least).tolist()) for k in sample]
-        while beam < n:
-            found = sum(len(t.intersection(self.within(self.vectors[k], least, beam).tolist())) for k, t in zip(sample, truth))
-            if found >= RECALL * sum(map(len, truth)):
-                break
-            beam *= 2
-        return beam
+# Vectors compared with a whole shard at once.
+BLOCK = 512
 
 
 def _pack(**parts: np.ndarray) -> bytes:
@@ -135,61 +30,38 @@ def _pack(**parts: np.ndarray) -> bytes:
     return out.getvalue()
 
 
-def _build(rows: pd.DataFrame, least: float) -> dict:
-    """Graph of one shard with its exact vectors, as one record."""
+def _build(rows: pd.DataFrame) -> dict:
+    """Ids and unit vectors of one shard, as one record."""
     rows = rows.sort_values("id")
     unit = np.stack(rows["vector"].to_numpy()).astype(np.float64)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    graph = SmallWorld(unit)
-    layers = {f"layer{k}": np.array([(a, b) for a, near in layer.items() for b in near or [a]], np.int32).reshape(-1, 2) for k, layer in enumerate(graph.layers)}
-    record = _pack(ids=rows["id"].to_numpy(), unit=unit, top=np.array(graph.top), beam=np.array(graph.audited_beam(least)), **layers)
-    return {"label": rows["label"].iloc[0], "shard": rows["shard"].iloc[0], "record": record}
-
-
-def _open(record: bytes) -> tuple[np.ndarray, SmallWorld, int]:
-    parts = np.load(io.BytesIO(record))
-    graph = SmallWorld.__new__(SmallWorld)
-    graph.vectors, graph.top = parts["unit"], int(parts["top"])
-    graph.layers = []
-    for k in range(sum(name.startswith("layer") for name in parts.files)):
-        layer: dict[int, list[int]] = {}
-        for a, b in parts[f"layer{k}"].tolist():
-            layer.setdefault(a, []).append(b)
-        graph.layers.append(layer)
-    links = [set(graph.layers[0][node]) for node in range(len(graph.vectors))]
-    for node, near in graph.layers[0].items():
-        for other in near:
-            links[other].add(node)
-    graph.near = [np.fromiter(x, np.int64, len(x)) for x in links]
-    return parts["ids"], graph, int(parts["beam"])
-
-
-def _look_up(index: bytes, queries: bytes, same: bool, least: float) -> pd.DataFrame:
-    """Links of each query vector into one shard: how many, and one link to each
-    group of the shard's vectors that are linked among themselves through it."""
-    ids, graph, beam = _open(index)
-    asked = np.load(io.BytesIO(queries))
-    group: dict[int, int] = {}
+    return {"label": rows["label"].iloc[0], "shard": rows["shard"].iloc[0], "record": _pack(ids=rows["id"].to_numpy(), unit=unit)}
 
-    def root(x: int) -> int:
-        while (up := group.setdefault(x, x)) != x:
-            group[x] = x = group.setdefault(up, up)
-        return x
 
+def _compare(shard: bytes, queries: bytes, same: bool, least: float) -> pd.DataFrame:
+    """Links of each query vector into one shard: how many, and one link to each
+    group of the shard's vectors that are linked among themselves through it."""
+    known, asked = np.load(io.BytesIO(shard)), np.load(io.BytesIO(queries))
+    ids, unit, queried, vectors = known["ids"], known["unit"], asked["ids"], asked["unit"]
+    # The first vector of each one's group.
+    group = np.arange(len(ids))
     rows = []
-    for at, (query, vector) in enumerate(zip(asked["ids"].tolist(), asked["unit"])):
-        found = graph.within(vector, least, beam)
+    for start in range(0, len(vectors), BLOCK):
+        linked = vectors[start:start + BLOCK] @ unit.T >= least
         if same:
-            found = found[found != at]
-        if len(found):
+            at = np.arange(len(linked))
+            linked[at, start + at] = False
+        for at in np.flatnonzero(linked.any(1)):
             # All vectors found are joined through the query.
-            roots = {root(x) for x in found.tolist()}
-            low = min(roots)
-            for x in roots:
-                group[x] = low
-            rows.append((query, len(found), int(ids[low])))
+            roots = group[linked[at]]
+            low = roots.min()
+            if (roots != low).any():
+                joined = np.zeros(len(ids), bool)
+                joined[roots] = True
+                group[joined[group]] = low
+            rows.append((queried[start + at], len(roots), ids[low]))
     # A merge within the shard is also reported, as a link without a count.
-    rows += [(int(ids[x]), 0, int(ids[root(x)])) for x in list(group) if root(x) != x]
+    rows += [(ids[x], 0, ids[group[x]]) for x in np.flatnonzero(group != np.arange(len(ids)))]
     return pd.DataFrame(rows, columns=["id", "n", "other"]).astype("int64")
 
 
@@ -214,21 +86,21 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     dealt = good.join(sizes, "label").withColumn("shard", F.pmod(F.xxhash64("id"), "shards"))
 
     def build(part: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([_build(part, least)])
+        return pd.DataFrame([_build(part)])
 
     shards = saved(dealt.groupBy("label", "shard").applyInPandas(build, "label string, shard long, record binary").join(sizes, "label"))
-    # One row for each shard and each block of queries of its label.
+    # One row for each two shards of a label, in both orders.
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1))
-    index = shards.select("label", F.col("shard").alias("into"), other.alias("asked"), F.col("record").alias("index"))
+    known = shards.select("label", F.col("shard").alias("into"), other.alias("asked"), F.col("record").alias("known"))
     asked = shards.select("label", F.col("shard").alias("asked"), other.alias("into"), F.col("record").alias("queries"))
 
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for into, block, a, b in zip(batch["into"], batch["asked"], batch["index"], batch["queries"]):
-                yield _look_up(a, b, into == block, least)
+            for into, block, a, b in zip(batch["into"], batch["asked"], batch["known"], batch["queries"]):
+                yield _compare(a, b, into == block, least)
 
-    pairs = index.join(asked, ["label", "into", "asked"]).select("into", "asked", "index", "queries")
-    found = saved(pairs.mapInPandas(look_up, "id long, n long, other long"))
+    pairs = known.join(asked, ["label", "into", "asked"]).select("into", "asked", "known", "queries")
+    found = saved(pairs.mapInPandas(compare, "id long, n long, other long"))
     counts = found.groupBy("id").agg(F.sum("n").alias("n_links"))
     roots = components(found.select("id", "other")).withColumnRenamed("node", "id")
     out = rows.select("id").join(counts, "id", "left").join(roots, "id", "left")
