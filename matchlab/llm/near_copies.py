@@ -18,7 +18,8 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from matchlab.llm.common import stored
 from matchlab.llm.components import components
 
-WORDS = 4
+# Words in a shingle, unless the caller asks for another width.
+WORDS = 5
 PERCENT = 80
 # Two sets with similarity 0.8 agree in none of 36 bands of 5 values with a
 # probability below one in a million.
@@ -90,9 +91,9 @@ def signatures(sets: list[np.ndarray], slots: int = SLOTS) -> np.ndarray:
     return out.reshape(-1, slots)
 
 
-def _profile(texts: pd.Series) -> pd.DataFrame:
+def _profile(texts: pd.Series, width: int) -> pd.DataFrame:
     """Size, hash, short signature and band keys of each text's shingle set."""
-    sets = [shingles(text) for text in texts]
+    sets = [shingles(text, width) for text in texts]
     full = [k for k, s in enumerate(sets) if len(s)]
     drawn = np.zeros((0, SLOTS))
     start, held = 0, 0
@@ -129,7 +130,7 @@ def likely(pairs: DataFrame, known: DataFrame) -> DataFrame:
     return both.where(F.pandas_udf(_agreement, "double")("s_a", "s_b") >= LIKELY).select("a", "b")
 
 
-def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirm(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Pairs (a, b) whose full shingle sets are similar enough.
 
     The texts of all b stream past their a, at most about ``FAN`` in one group, so a
@@ -145,9 +146,9 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             found = []
             for a, b, side, text in zip(batch["a"].tolist(), batch["id"].tolist(), batch["side"].tolist(), batch["text"]):
                 if not side:
-                    own = shingles(text)
+                    own = shingles(text, width)
                     continue
-                other = shingles(text)
+                other = shingles(text, width)
                 both = len(np.intersect1d(own, other, assume_unique=True))
                 if 100 * both >= PERCENT * (len(own) + len(other) - both):
                     found.append((a, b))
@@ -165,7 +166,7 @@ def apart(buckets: DataFrame, roots: DataFrame | None) -> DataFrame:
     return grouped.join(grouped.groupBy("band").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r != s").select("band"), "band")
 
 
-def _compare_block(rows: pd.DataFrame) -> pd.DataFrame:
+def _compare_block(rows: pd.DataFrame, width: int) -> pd.DataFrame:
     """Links between the two sides of one task, or within its only side.
 
     Without texts, one likely link for each document that has any."""
@@ -173,7 +174,7 @@ def _compare_block(rows: pd.DataFrame) -> pd.DataFrame:
     sides = [side if len(side) else sides[0] for side in sides]
     short = [np.frombuffer(b"".join(map(bytes, side["sketch"])), np.uint8).reshape(-1, SLOTS) for side in sides]
     whole = rows["text"].notna().any()
-    sets = [[shingles(text) for text in side["text"]] if whole else None for side in sides]
+    sets = [[shingles(text, width) for text in side["text"]] if whole else None for side in sides]
     roots, ids = ([side[name].to_numpy() for side in sides] for name in ("root", "id"))
     found, partner = [], np.full(len(ids[1]), -1)
     for at, sketch in enumerate(short[0]):
@@ -191,7 +192,7 @@ def _compare_block(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def compare_blocks(rows: DataFrame) -> DataFrame:
+def compare_blocks(rows: DataFrame, width: int) -> DataFrame:
     """Links (a, b) between documents of one family and different roots.
 
     Documents are dealt to blocks of about ``BLOCK`` of similar set sizes. Every task
@@ -208,14 +209,14 @@ def compare_blocks(rows: DataFrame) -> DataFrame:
         tasks.where("size != size_b or block != block_b").select("family", "size_b", "block_b", "task", F.lit(1)))
     dealt = rows.join(parts, ["family", "size"]).withColumn("block", F.pmod(F.xxhash64("id"), "parts"))
     return (dealt.join(sent, ["family", "size", "block"]).select("task", "side", "id", "root", "sketch", "text")
-            .groupBy("task").applyInPandas(_compare_block, "a long, b long"))
+            .groupBy("task").applyInPandas(lambda task: _compare_block(task, width), "a long, b long"))
 
 
-def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WORDS) -> DataFrame:
     """Group of every document: id column, ``n_shingles``, ``component_id``, ``kept``.
 
-    Two documents are linked if their sets of shingles have a similarity of 0.8 or
-    more. ``component_id`` is the smallest id reachable by links, ``kept`` marks that
+    Two documents are linked if their sets of shingles, runs of ``width`` words, have a
+    similarity of 0.8 or more. ``component_id`` is the smallest id reachable by links, ``kept`` marks that
     document. Texts without words are linked with nothing. Rows without an id are
     kept, with a null component; rows that repeat an id count as one document in
     the links. Other columns are left out.
@@ -226,8 +227,13 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     comparisons a member. Buckets that then still hold several groups are compared
     in full, in blocks, and no pair that shares a bucket is left open.
     """
+
+    @F.pandas_udf(PROFILE)
+    def profile(part: pd.Series) -> pd.DataFrame:
+        return _profile(part, width)
+
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    known = stored(texts.select("id", F.pandas_udf(_profile, PROFILE)("text").alias("p")).select("id", "p.*"))
+    known = stored(texts.select("id", profile("text").alias("p")).select("id", "p.*"))
     sets = known.where("n_shingles > 0 and id is not null").groupBy("content").agg(F.min("id").alias("first"))
     single = stored(known.join(sets.select(F.col("first").alias("id"), F.col("content").alias("own")), "id").where("content = own")
                    .select("id", "n_shingles", "sketch", "bands"))
@@ -242,7 +248,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         mixed = apart(buckets, roots)
         head = mixed.groupBy("band").agg(F.max(F.struct(F.xxhash64("id", F.lit(turn)) if turn else F.col("met"), "id", "root")).alias("head"))
         pairs = mixed.join(head, "band").where("root != head.root").select(F.col("head.id").alias("a"), F.col("id").alias("b"))
-        found = stored(confirm(stored(likely(pairs.distinct(), single)), suspects))
+        found = stored(confirm(stored(likely(pairs.distinct(), single)), suspects, width))
         links = found if links is None else links.union(found)
         roots = components(links)
 
@@ -250,8 +256,8 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     mixed = stored(apart(buckets, roots))
     family = components(mixed.join(mixed.groupBy("band").agg(F.min("id").alias("low")), "band").select("id", "low")).toDF("id", "family")
     rest = single.drop("bands").join(mixed.select("id", "root").distinct(), "id").join(family, "id", "left").withColumn("family", F.coalesce("family", "id"))
-    near = stored(compare_blocks(rest.withColumn("text", F.lit(None).cast("string"))).select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    found = stored(compare_blocks(rest.join(near, "id").join(suspects, "id")))
+    near = stored(compare_blocks(rest.withColumn("text", F.lit(None).cast("string")), width).select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    found = stored(compare_blocks(rest.join(near, "id").join(suspects, "id"), width))
     copies = known.where("n_shingles > 0 and id is not null").join(sets, "content").where("id != first").select("id", "first")
     roots = components(roots.union(found).union(copies))
 

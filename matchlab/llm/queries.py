@@ -38,8 +38,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-copy group of every document."""
-    return near_copy_groups(_table(spark, data_dir, "documents"))
+    """Near-copy group of every document, by shingles of four words."""
+    return near_copy_groups(_table(spark, data_dir, "documents"), width=4)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

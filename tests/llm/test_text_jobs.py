@@ -87,6 +87,14 @@ def test_near_copies_match_brute_force(spark):
     assert got[90]["kept"] and got[90]["n_shingles"] == 0 and got[None]["kept"]
 
 
+def test_near_copies_by_width_of_shingles(spark):
+    """Five scattered changes in 200 words: a similarity of 0.82 by four words, 0.77 by five."""
+    words = [f"w{k}" for k in range(200)]
+    texts = [" ".join(words), " ".join("changed" + w if k % 40 == 20 else w for k, w in enumerate(words))]
+    assert by_id(near_copy_groups(docs(spark, texts)))[1]["kept"]
+    assert by_id(near_copy_groups(docs(spark, texts), width=4))[1]["component_id"] == 0
+
+
 def test_phrases_and_notices(spark):
     from matchlab.llm.licenses import NOTICES
     changed = NOTICES["bsd"].replace("binary forms", "compiled binary forms")
