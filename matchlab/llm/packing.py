@@ -7,7 +7,7 @@ the squared counts of partly filled sequences smallest.
 
 from __future__ import annotations
 
-import base64
+import json
 import re
 import zlib
 from collections.abc import Iterator
@@ -33,21 +33,33 @@ SPLIT_PLAIN = SPLIT.replace(r"|\s+(?!\S)", "")
 TWO_BLANKS = re.compile(r"\s\s\S")
 
 
+# Bytes that a vocabulary file writes as the character of the same number; the others
+# follow from number 256 on.
+SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTES = {chr(b): b for b in SHOWN} | {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)) - set(SHOWN)))}
+
+
 class ByteTokenizer:
-    """Ids of a byte-level BPE vocabulary given as lines of base64 token and rank.
+    """Ids of a byte-level BPE vocabulary in the JSON of the tokenizers library.
 
-    Strings of special tokens in a text are ordinary text.
+    Ids of merged tokens rise in the order of the merges. An added token, such as
+    the end of a text, is one id wherever its string stands in a text.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, vocabulary: bytes):
         from tiktoken import Encoding
 
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.full = Encoding("full", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
-        self.plain = Encoding("plain", pat_str=SPLIT_PLAIN, mergeable_ranks=table, special_tokens={})
+        parts = json.loads(vocabulary)
+        self.added = {token["content"]: token["id"] for token in parts["added_tokens"]}
+        table = {bytes(BYTES[c] for c in token): k for token, k in parts["model"]["vocab"].items() if token not in self.added}
+        self.full = Encoding("full", pat_str=SPLIT, mergeable_ranks=table, special_tokens=self.added)
+        self.plain = Encoding("plain", pat_str=SPLIT_PLAIN, mergeable_ranks=table, special_tokens=self.added)
 
     def ids(self, text: str) -> list[int]:
-        return (self.full if TWO_BLANKS.search(text) else self.plain).encode_ordinary(text)
+        encoding = self.full if TWO_BLANKS.search(text) else self.plain
+        if any(token in text for token in self.added):
+            return encoding.encode(text, allowed_special="all")
+        return encoding.encode_ordinary(text)
 
 
 def cut_pieces(ids: np.ndarray, sequence: int = SEQUENCE) -> list[tuple[int, int, int, int]]:
@@ -87,7 +99,7 @@ def sum_of_squares(lengths: list[int], sequence: int = SEQUENCE) -> Iterator[tup
             held.setdefault(at + length, []).append(number)
 
 
-def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
+def pack_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text",
                    sequence: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
     """Places every token id of every document in one sequence.
 
@@ -96,14 +108,14 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
     ``end_id``, so a null or empty text is one piece of that id alone. Rows that
     repeat an id are packed each. Other columns are left out.
     """
-    with open(ranks_path, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    with open(vocabulary_path, "rb") as file:
+        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
     held: list[ByteTokenizer] = []
 
     @F.pandas_udf("array<struct<start:long,length:long,ids_crc32:long,doc_tokens:long>>")
     def pieces(texts: pd.Series) -> pd.Series:
         if not held:
-            held.append(ByteTokenizer(ranks.value))
+            held.append(ByteTokenizer(vocabulary.value))
         names = "start", "length", "ids_crc32", "doc_tokens"
         return pd.Series([[dict(zip(names, p)) for p in cut_pieces(np.array([*held[0].ids(text or ""), end_id]), sequence)] for text in texts], dtype=object)
 

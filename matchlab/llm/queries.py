@@ -25,8 +25,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def vocabulary_path() -> str:
-    """Ranks of the byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,7 +165,7 @@ def test_secrets_of_odd_rows(spark):
 def test_packing_is_an_exact_round_trip(spark):
     from tokenizers import Tokenizer
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [" ".join(prose(k, n)) for k, n in enumerate((5, 40, 700, 90, 300))] + ["a  b \n\n c\t ", "it's 12 o'clock"]
+    texts = [" ".join(prose(k, n)) for k, n in enumerate((5, 40, 700, 90, 300))] + ["a  b \n\n c\t ", "it's 12 o'clock", "one<|endoftext|>two", "a b  <|endoftext|> \n<|endoftext|>", "<|endoftext"]
     pieces = pack_documents(docs(spark, texts), vocabulary_path(), sequence=256).toPandas()
     for doc, text in list(enumerate(texts)) + ODD:
         ids = np.array([*known.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
