@@ -65,7 +65,7 @@ def _plain(words) -> F.Column:
 
 def license_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
     """Hash and place of every run of the licence texts: a few hundred rows."""
-    texts = [(label, text, kind) for kind, group in ((True, {v: k for k, v in phrases.items()}), (False, notices)) for label, text in group.items()]
+    texts = [(label, text, True) for text, label in phrases.items()] + [(label, text, False) for label, text in notices.items()]
     rows = F.array(*[F.struct(F.lit(k).alias("template"), F.lit(a).alias("label"), F.lit(t).alias("text"), F.lit(p).alias("phrase")) for k, (a, t, p) in enumerate(texts)])
     table = spark.range(1).select(F.inline(rows)).withColumn("words", F.split("text", BETWEEN))
     runs = _runs(table, "template", "label", "phrase").where("three[2] is not null and three[2] != ''")

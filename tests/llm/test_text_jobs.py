@@ -105,6 +105,12 @@ def test_phrases_and_notices(spark):
     assert got[90]["n_words"] == 0 and got[91]["labels"] == ""
 
 
+def test_phrases_that_share_a_label(spark):
+    phrases = {"under the mit license": "mit", "licensed as mit": "mit"}
+    got = by_id(find_licenses(docs(spark, ["Under the MIT license", "Licensed as MIT"]), phrases=phrases))
+    assert [(got[k]["n_base"], got[k]["labels"]) for k in (0, 1)] == [(1, "mit"), (1, "mit")]
+
+
 def test_benchmark_passages_match_brute_force(spark):
     items = [" ".join(prose(7, 40)), "only three words", None, ""]
     texts = [" ".join(prose(1, 50) + prose(7, 40)[5:25] + prose(2, 50)), "Only, three WORDS!", " ".join(prose(7, 12)), " ".join(prose(3, 900) + ["only", "three", "words"])]
