@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlab.session import ensure_checkpoint_dir, shared_dir
@@ -38,6 +38,29 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables of one job in the shared folder; each can go once it is used."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: dict[int, tuple[DataFrame, str]] = {}
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """The same rows read back, as ``stored`` does."""
+        path = shared_dir(self.spark, f"rows-{uuid.uuid4().hex}")
+        df.write.option("compression", "zstd").parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self.paths[id(table)] = table, path
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete the files of tables that this object stored and no later step reads."""
+        for table in tables:
+            _, path = self.paths.pop(id(table))
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def plain_words(text: str | None) -> list[bytes]:
     """Words of letters and digits, A-Z lower-cased, as UTF-8; none for null."""
     return (text or "").encode("utf-8", "replace").translate(_WORD_BYTES).split()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlab.llm.common import id_share
 from matchlab.llm.decontamination import contamination
+from matchlab.llm.filters import failed_filters, filter_interactions
 from matchlab.llm.language import fit_models, gram_counts, identify_language
 from matchlab.llm.licenses import find_licenses
 from matchlab.llm.lines import drop_shared_lines
@@ -102,3 +103,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return base.select("doc_id", *counts, F.sha2(_spans("base"), 256).alias("base_sha256"), _spans("found").alias("spans"))
 
 
+
+
+def filter_order_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order in which they can run."""
+    return filter_interactions(failed_filters(_table(spark, data_dir, "documents")), _table(spark, data_dir, "labels"))
