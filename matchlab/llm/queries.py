@@ -15,6 +15,7 @@ from matchlab.llm.licenses import find_licenses
 from matchlab.llm.lines import drop_shared_lines
 from matchlab.llm.near_copies import near_copy_groups
 from matchlab.llm.packing import pack_documents
+from matchlab.llm.phrases import collocations
 from matchlab.llm.quality import score_quality
 from matchlab.llm.secrets import BASE_RULES, find_secrets
 from matchlab.llm.toxicity import learn_lexicon, toxicity
@@ -108,3 +109,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_order_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five filters remove from each source, in every order in which they can run."""
     return filter_interactions(failed_filters(_table(spark, data_dir, "documents")), _table(spark, data_dir, "labels"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of two to five words that stand out in each language."""
+    return collocations(_table(spark, data_dir, "documents"))
