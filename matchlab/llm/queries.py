@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from matchlab.llm.common import id_share
 from matchlab.llm.decontamination import contamination
-from matchlab.llm.filters import failed_filters, filter_interactions
+from matchlab.llm.filters import FILTER_INTERACTIONS_SQL, failed_filters, filter_interactions
 from matchlab.llm.language import fit_models, gram_counts, identify_language
 from matchlab.llm.licenses import find_licenses
 from matchlab.llm.lines import drop_shared_lines
 from matchlab.llm.near_copies import near_copy_groups
 from matchlab.llm.packing import pack_documents
-from matchlab.llm.phrases import collocations
+from matchlab.llm.phrases import COLLOCATIONS_SQL, collocations
 from matchlab.llm.quality import score_quality
 from matchlab.llm.secrets import BASE_RULES, find_secrets
 from matchlab.llm.toxicity import learn_lexicon, toxicity
 from matchlab.llm.vectors import near_vector_groups
+from matchlab.llm.word_model import word_scores
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -114,3 +115,9 @@ def filter_order_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phrases of two to five words that stand out in each language."""
     return collocations(_table(spark, data_dir, "documents"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document's words; a fifth of the documents is held out from learning."""
+    scored = word_scores(_table(spark, data_dir, "documents"), id_share("doc_id", 5) != 1)
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
