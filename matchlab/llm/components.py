@@ -53,7 +53,8 @@ def components(links: DataFrame) -> DataFrame:
             return stars
         mark = seen
         both = stars.union(stars.select("root", "node")).toDF("node", "near")
-        low = both.groupBy("node").agg(F.least("node", F.min("near")).alias("low"))
+        # Stored apart from the links, so that Spark can split the links of a hub among tasks.
+        low = stored(both.groupBy("node").agg(F.least("node", F.min("near")).alias("low")))
         up = both.join(low, "node").where("near > node").select(F.col("near").alias("node"), F.col("low").alias("root"))
         low = up.groupBy("node").agg(F.min("root").alias("low"))
         down = up.join(low, "node").select(

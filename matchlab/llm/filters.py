@@ -28,9 +28,10 @@ COPY = 1 << FILTERS.index("E")
 
 # Characters of text that a task holds in one trie before it passes on what it found.
 TRIE_CHARS = 32_000_000
-# Characters by which texts are dealt to tasks, at first; four times as many follow
-# wherever different texts of more than TRIE_CHARS together begin alike.
+# Characters by which texts are dealt to tasks, at first. Four times as many follow
+# wherever different texts that begin alike are more than a share of a task's text.
 PREFIX = 16
+SHARE = 0.1
 
 
 class TextTrie:
@@ -132,13 +133,15 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _prefix(texts: DataFrame) -> Column:
     """The beginning of each text, long enough that few different texts share it."""
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = min(TRIE_CHARS, SHARE * (texts.agg(F.sum(F.length("text"))).first()[0] or 0) / parts)
     length = PREFIX
     prefix = F.substring("text", 1, length)
     crowded = texts.select("text", prefix.alias("prefix"))
     while True:
         size = F.sum(F.length("text"))
         found = crowded.groupBy("prefix").agg(size.alias("size"), F.min(F.xxhash64("text")).alias("a"), F.max(F.xxhash64("text")).alias("b"))
-        names = [row["prefix"] for row in found.where(f"size > {TRIE_CHARS} and a != b").select("prefix").collect()]
+        names = [row["prefix"] for row in found.where(f"size > {limit} and a != b").select("prefix").collect()]
         if not names:
             return prefix
         length *= 4

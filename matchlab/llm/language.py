@@ -178,7 +178,7 @@ def identify_language(docs: DataFrame, models: LanguageModels | None, text_col:
         known = shared.value
         if known is None or texts.empty:
             return pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0, "accepted": False})
-        size = max(100_000, 2_000_000 // len(known.names))
+        size = max(50_000, 500_000 // len(known.names))
         return pd.concat([known.predict(run) for run in slices(texts, size)], ignore_index=True)
 
     return predict(F.col(text_col))

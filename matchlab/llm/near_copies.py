@@ -32,8 +32,11 @@ BATCH_SHINGLES = 100_000
 TURNS = 2
 # Documents that one task compares with the same document.
 FAN = 500
-# Documents in one block when what is left is compared in full.
-BLOCK = 256
+# Documents and shingles in one block, about, when what is left is compared in full.
+BLOCK = 2048
+BLOCK_SHINGLES = 250_000
+# Shingles that are looked up at once in all documents of a block.
+COLUMNS = 4096
 # Candidates whose signatures agree in a smaller share are no links: at a
 # similarity of 0.8 that has a probability of about one in a million.
 LIKELY = 0.65
@@ -166,41 +169,77 @@ def apart(buckets: DataFrame, roots: DataFrame | None) -> DataFrame:
     return grouped.join(grouped.groupBy("band").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r != s").select("band"), "band")
 
 
-def _compare_block(rows: pd.DataFrame, width: int) -> pd.DataFrame:
-    """Links between the two sides of one task, or within its only side.
-
-    Without texts, one likely link for each document that has any."""
+def _sides(rows: pd.DataFrame) -> list[pd.DataFrame]:
+    """Both sides of a task; one side alone is compared with itself."""
     sides = [rows[rows["side"] == k].reset_index(drop=True) for k in (0, 1)]
-    sides = [side if len(side) else sides[0] for side in sides]
-    short = [np.frombuffer(b"".join(map(bytes, side["sketch"])), np.uint8).reshape(-1, SLOTS) for side in sides]
-    whole = rows["text"].notna().any()
-    sets = [[shingles(text, width) for text in side["text"]] if whole else None for side in sides]
-    roots, ids = ([side[name].to_numpy() for side in sides] for name in ("root", "id"))
-    found, partner = [], np.full(len(ids[1]), -1)
+    return sides if len(sides[1]) else [sides[0], sides[0]]
+
+
+def _with_partner(rows: pd.DataFrame) -> pd.DataFrame:
+    """The documents of one task that have a likely link to another group there."""
+    first, second = _sides(rows)
+    short = [np.frombuffer(b"".join(map(bytes, side["sketch"])), np.uint8).reshape(-1, SLOTS) for side in (first, second)]
+    own, other = first["root"].to_numpy(), second["root"].to_numpy()
+    near = np.zeros(len(first), bool), np.zeros(len(second), bool)
     for at, sketch in enumerate(short[0]):
-        near = np.flatnonzero(((short[1] == sketch).mean(1) >= LIKELY) & (roots[1] != roots[0][at]))
-        if not whole:
-            partner[near] = at
-            found += [(ids[0][at], ids[1][k]) for k in near[:1]]
-            continue
-        own = sets[0][at]
-        for k in near:
-            both = len(np.intersect1d(own, sets[1][k], assume_unique=True))
-            if 100 * both >= PERCENT * (len(own) + len(sets[1][k]) - both):
-                found.append((ids[0][at], ids[1][k]))
-    found += [(ids[0][at], ids[1][k]) for k, at in enumerate(partner) if at >= 0]
+        alike = ((short[1] == sketch).mean(1) >= LIKELY) & (other != own[at])
+        near[0][at] = alike.any()
+        near[1][alike] = True
+    kept = first[near[0]] if first is second else pd.concat([first[near[0]], second[near[1]]])
+    return kept[["task", "side", "id", "root"]]
+
+
+def shared_sizes(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many elements each set on the left shares with each on the right."""
+    flat = [np.concatenate([np.zeros(0, np.uint64), *sets]) for sets in (left, right)]
+    common = np.intersect1d(*flat)
+    hits = []
+    for sets, items in zip((left, right), flat):
+        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        at = np.searchsorted(common, items).clip(max=max(len(common) - 1, 0))
+        held = common[at] == items if len(common) else np.zeros(len(items), bool)
+        order = np.argsort(at[held], kind="stable")
+        hits.append((at[held][order], owner[held][order]))
+    sizes = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(common), COLUMNS):
+        tables = []
+        for sets, (at, owner) in zip((left, right), hits):
+            low, high = np.searchsorted(at, (start, start + COLUMNS))
+            table = np.zeros((len(sets), min(COLUMNS, len(common) - start)), np.float32)
+            table[owner[low:high], at[low:high] - start] = 1
+            tables.append(table)
+        sizes += tables[0] @ tables[1].T
+    return sizes.astype(np.int64)
+
+
+def _links(rows: pd.DataFrame, width: int) -> pd.DataFrame:
+    """Links of each document in one task, one to each other group that it is similar enough to."""
+    first, second = _sides(rows)
+    left = [shingles(text, width) for text in first["text"]]
+    right = left if first is second else [shingles(text, width) for text in second["text"]]
+    both = shared_sizes(left, right)
+    total = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right]) - both
+    other = second["root"].to_numpy()
+    linked = (100 * both >= PERCENT * total) & (first["root"].to_numpy()[:, None] != other)
+    found = []
+    for at in np.flatnonzero(linked.any(1)):
+        partners = np.flatnonzero(linked[at])
+        one = partners[np.unique(other[partners], return_index=True)[1]]
+        found += [(first["id"].iat[at], b) for b in second["id"].to_numpy()[one]]
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def compare_blocks(rows: DataFrame, width: int) -> DataFrame:
+def compare_blocks(rows: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Links (a, b) between documents of one family and different roots.
 
-    Documents are dealt to blocks of about ``BLOCK`` of similar set sizes. Every task
-    compares two blocks whose sizes allow a link, so it holds a bounded number of
+    Documents are dealt to blocks of similar set sizes. Every task looks at the short
+    signatures of two blocks whose sizes allow a link. Only documents with a likely
+    partner there then follow with their texts. So a task holds a bounded number of
     documents and passes on links only, whatever the size of a family.
     """
     rows = rows.withColumn("size", F.floor(F.log("n_shingles") / F.log(F.lit(100 / PERCENT))))
-    parts = rows.groupBy("family", "size").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    full = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+    parts = rows.groupBy("family", "size").agg(F.ceil(full).alias("parts"))
     blocks = stored(parts.select("family", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("block")))
     other = blocks.toDF("family", "size_b", "block_b")
     tasks = blocks.join(other, "family").where("size_b = size + 1 or size_b = size and block_b >= block")
@@ -208,8 +247,9 @@ def compare_blocks(rows: DataFrame, width: int) -> DataFrame:
     sent = tasks.select("family", "size", "block", "task", F.lit(0).alias("side")).union(
         tasks.where("size != size_b or block != block_b").select("family", "size_b", "block_b", "task", F.lit(1)))
     dealt = rows.join(parts, ["family", "size"]).withColumn("block", F.pmod(F.xxhash64("id"), "parts"))
-    return (dealt.join(sent, ["family", "size", "block"]).select("task", "side", "id", "root", "sketch", "text")
-            .groupBy("task").applyInPandas(lambda task: _compare_block(task, width), "a long, b long"))
+    near = stored(dealt.join(sent, ["family", "size", "block"]).select("task", "side", "id", "root", "sketch")
+                  .groupBy("task").applyInPandas(_with_partner, "task long, side int, id long, root long"))
+    return near.join(texts, "id").groupBy("task").applyInPandas(lambda task: _links(task, width), "a long, b long")
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WORDS) -> DataFrame:
@@ -256,8 +296,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     mixed = stored(apart(buckets, roots))
     family = components(mixed.join(mixed.groupBy("band").agg(F.min("id").alias("low")), "band").select("id", "low")).toDF("id", "family")
     rest = single.drop("bands").join(mixed.select("id", "root").distinct(), "id").join(family, "id", "left").withColumn("family", F.coalesce("family", "id"))
-    near = stored(compare_blocks(rest.withColumn("text", F.lit(None).cast("string")), width).select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    found = stored(compare_blocks(rest.join(near, "id").join(suspects, "id"), width))
+    found = stored(compare_blocks(rest, suspects, width))
     copies = known.where("n_shingles > 0 and id is not null").join(sets, "content").where("id != first").select("id", "first")
     roots = components(roots.union(found).union(copies))
 

@@ -24,7 +24,7 @@ LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
 # Words that a task holds at once, together with their counts.
-BLOCK_WORDS = 8_000_000
+BLOCK_WORDS = 2_000_000
 # Ranks along one side of a tile, and the pairs from which it is counted as a full table.
 TILE = 1024
 DENSE = TILE * TILE // 16
@@ -78,7 +78,7 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     """
     across = int(right.max(initial=0)) // TILE + 1
     tile = left // TILE * across + right // TILE
-    cell = left % TILE * TILE + right % TILE
+    cell = (left % TILE * TILE + right % TILE).astype(np.int32)
     full = np.flatnonzero(np.bincount(tile) >= DENSE)
     numbers, counts, found = np.zeros(len(left), np.int64), [], 0
     for t in full:
@@ -88,7 +88,7 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
         counts.append(n[n > 0])
         found += len(counts[-1])
     at = np.flatnonzero(~np.isin(tile, full))
-    _, number, n = np.unique(tile[at] * TILE * TILE + cell[at], return_inverse=True, return_counts=True)
+    _, number, n = np.unique(tile[at].astype(np.int64) * TILE * TILE + cell[at], return_inverse=True, return_counts=True)
     numbers[at] = number + found
     return numbers, np.concatenate([*counts, n])
 
@@ -99,7 +99,7 @@ def _pair(blocks: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
     places = np.frombuffer(b"".join(blocks["places"]), np.int32)
     known = known.sort_values(["a", "id"], ascending=[False, True])
     ids = known["id"].to_numpy()
-    rank = np.full(int(places.max(initial=0)) + 1, -1, np.int64)
+    rank = np.full(int(places.max(initial=0)) + 1, -1, np.int32)
     rank[known["key"].to_numpy() & (1 << NUMBER_BITS) - 1] = np.arange(len(known))
     ranks = rank[places]
     at = np.flatnonzero((ranks[:-1] >= 0) & (ranks[1:] >= 0))

@@ -17,7 +17,7 @@ from matchlab.llm.decontamination import contamination
 from matchlab.llm.language import fit_models, gram_counts, identify_language
 from matchlab.llm.licenses import find_licenses
 from matchlab.llm.lines import LineShard, drop_shared_lines
-from matchlab.llm.near_copies import near_copy_groups, shingles, signatures
+from matchlab.llm.near_copies import near_copy_groups, shared_sizes, shingles, signatures
 from matchlab.llm.packing import ByteTokenizer, pack_documents, sum_of_squares
 from matchlab.llm.quality import score_quality
 from matchlab.llm.queries import vocabulary_path
@@ -57,6 +57,41 @@ def test_components_around_hubs(spark):
     assert roots == {**{n: 1 for n in range(2, 3001)}, **{n: 4000 for n in [*range(4001, 6000), 9000]}}
 
 
+def test_sizes_of_shared_parts():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 9000, size)).astype(np.uint64) for size in (0, 1, 50, 3000, 8000)]
+    expected = [[len(np.intersect1d(a, b)) for b in sets] for a in sets[1:]]
+    assert shared_sizes(sets[1:], sets).tolist() == expected
+
+
+def test_groups_among_many_near_copies_of_one_text(spark):
+    """Most copies are close to the text itself, but not to one another, and some to neither."""
+    rng = random.Random(3)
+    base = [f"w{k}" for k in range(60)]
+    texts = []
+    for _ in range(1500):
+        words = list(base)
+        for _ in range(rng.choice([1, 2, 2, 3])):
+            words[rng.randrange(60)] = f"x{rng.randrange(10 ** 6)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(text.split()[k:k + 5]) for k in range(56)} for text in texts]
+    group = list(range(len(texts)))
+
+    def root(x):
+        while group[x] != x:
+            x = group[x]
+        return x
+
+    for a, own in enumerate(sets):
+        for b in range(a):
+            if 10 * len(own & sets[b]) >= 8 * len(own | sets[b]):
+                low, high = sorted((root(a), root(b)))
+                group[high] = low
+    found = {k: r["component_id"] for k, r in by_id(near_copy_groups(docs(spark, texts, odd=False))).items()}
+    assert found == {k: root(k) for k in range(len(texts))}
+    assert 10 < len(set(found.values())) < 1400
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 2 ** 63, 1000).astype(np.uint64)
