@@ -11,8 +11,8 @@ Methods MLlib does not ship are built from its parts:
   then a forest on 63.2% subsamples without replacement;
 * pruned forest: a forest, then a second forest on the features the first
   found important;
-* random-cut forest: many random cuts of every feature become yes/no columns,
-  of which each split tries a few;
+* random-cut forest: columns count how many of a few random points a feature's
+  value exceeds; each split tries some of them and cuts at one of its points;
 * AdaBoost (Breiman, Freund, SAMME): rounds of weighted decision trees,
   the weights a column, votes from an aggregate of the weighted error;
 * linear discriminant analysis: class means and the pooled covariance from
@@ -168,10 +168,11 @@ def slice_map(indices: Sequence[int]):
 
 
 def cut_map(features: np.ndarray, cuts: np.ndarray):
-    """One yes/no column per cut: is the value of its feature above it?"""
+    """One column per row of ``cuts``: how many of them lie below the value of its feature?"""
+    def above(a: Column, j: Column, points: Column) -> Column:
+        return F.size(F.filter(points, lambda point: F.get(a, j.cast("int")) > point)).cast("double")
     return lambda v: _mapped_array(v, lambda a: F.zip_with(
-        _constant(features.astype(float).tolist()), _constant(cuts.tolist()),
-        lambda j, c: (F.get(a, j.cast("int")) > c).cast("double")))
+        _constant(features.astype(float).tolist()), _constant(cuts.tolist()), lambda j, points: above(a, j, points)))
 
 
 def linear_combo(a: Column, w: np.ndarray) -> Column:
@@ -301,8 +302,10 @@ class PrunedForest(Learner):
 class RandomCutForest(Learner):
     """A forest that splits at random points instead of the best ones.
 
-    Every feature gets ``cuts_drawn`` random cuts within its range. A split tries
-    ``mtry * cuts`` of all these, drawn anew for each node, and takes the best.
+    Every feature gets ``draws`` columns, each with ``cuts`` random points within its
+    range. A split tries ``mtry`` of all columns, drawn anew for each node, and cuts at
+    the best of their points. So ``mtry`` says how many features a split may
+    choose from, and ``cuts`` how finely each of them can be cut.
     """
 
     def fit(self, data, params, k, seed):
@@ -311,12 +314,11 @@ class RandomCutForest(Learner):
         row = data.select(*[F.min(arr[j]).alias(f"lo{j}") for j in range(p)],
                           *[F.max(arr[j]).alias(f"hi{j}") for j in range(p)]).first()
         rng = np.random.default_rng(seed)
-        drawn = params["cuts_drawn"]
-        cuts = np.concatenate([rng.uniform(row[f"lo{j}"], row[f"hi{j}"], drawn) for j in range(p)])
-        fmap = cut_map(np.repeat(np.arange(p), drawn), cuts)
-        tried = min(params["mtry"], p) * params["cuts"]
+        shape = (params["draws"], params["cuts"])
+        cuts = np.concatenate([rng.uniform(row[f"lo{j}"], row[f"hi{j}"], shape) for j in range(p)])
+        fmap = cut_map(np.repeat(np.arange(p), params["draws"]), cuts)
         est = _forest(self.task, numTrees=params["trees"], maxDepth=params["max_depth"], bootstrap=False,
-                      featureSubsetStrategy=str(tried), seed=seed)
+                      featureSubsetStrategy=str(min(params["mtry"], p)), seed=seed)
         return _wrap(self.task, [(_fit_on(est, data, fmap), fmap)], k)
 
 
@@ -659,7 +661,7 @@ def classification_learners(trees: int = FOREST_TREES) -> dict[str, Learner]:
         "rf.regularized": PrunedForest("rf.regularized", "classif", fixed={"trees": trees, "max_depth": DEEP}),
         "rf.extra": RandomCutForest("rf.extra", "classif",
                                     space={"mtry": IntParam(4, 7, 4), "cuts": IntParam(1, 5, 1)},
-                                    fixed={"trees": trees, "cuts_drawn": 32, "max_depth": DEEP}),
+                                    fixed={"trees": trees, "draws": 32, "max_depth": DEEP}),
         "adaboost.m1": AdaBoost("adaboost.m1", "classif",
                                 space={"rule": Choice(("Breiman", "Freund"), "Breiman"),
                                        "rounds": IntParam(1, 100, 100), "depth": IntParam(1, 30, 30)}),
@@ -688,7 +690,7 @@ def regression_learners(trees: int = FOREST_TREES) -> dict[str, Learner]:
         "rf.regularized": PrunedForest("rf.regularized", "regr", fixed={"trees": trees, "max_depth": DEEP}),
         "rf.extra": RandomCutForest("rf.extra", "regr",
                                     space={"mtry": IntParam(4, 7, 4), "cuts": IntParam(1, 5, 1)},
-                                    fixed={"trees": trees, "cuts_drawn": 32, "max_depth": DEEP}),
+                                    fixed={"trees": trees, "draws": 32, "max_depth": DEEP}),
         "glm": ElasticNet("glm", "regr",
                           space={"alpha": FloatParam(0.0, 1.0, 1.0), "s": FloatParam(0.0, 1.0, 0.01)}),
         "svm": KernelMachine("svm", "regr", space=dict(SVM_SPACE), scale=True),
@@ -713,7 +715,7 @@ def notebook_learners(trees: int = FOREST_TREES) -> dict[str, Learner]:
         base = c[key]
         untuned[name] = type(base)(name, "classif", fixed=base.defaults(), scale=base.scale)
     untuned["boosted_stumps"] = BoostedTrees("boosted_stumps", "classif",
-                                             fixed={"eta": 0.1, "max_depth": 1, "rounds": 50})
+                                             fixed={"eta": 0.1, "max_depth": 1, "rounds": 20})
     untuned["decision_tree"] = DecisionTree("decision_tree", "classif", fixed={"max_depth": 5, "min_leaf": 7})
     untuned["adaboost_stumps"] = AdaBoost("adaboost_stumps", "classif",
                                           fixed={"rule": "Freund", "rounds": 10, "depth": 1})

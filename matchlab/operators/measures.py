@@ -10,8 +10,9 @@ Rank measures (the AUC variants and Spearman's rho) need, for every score,
 how many rows of each class score lower. Rows are first collapsed to distinct
 scores with per-class counts; the running counts are then taken in two
 levels: a running sum over at most ``RANK_BUCKETS`` value buckets per group,
-plus a running sum inside each bucket. No group's scores are ever sorted in a
-single task.
+plus a running sum inside each bucket. Buckets are cut at quantiles, so they hold
+about equally many scores however these are spread, and no group's scores are
+ever sorted in a single task.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import RESULT_CLASSES
 
-RANK_BUCKETS = 1024
+RANK_BUCKETS = 256
+# Values drawn for each bucket to find where to cut.
+RANK_DRAWS = 64
 LOG_LOSS_FLOOR = 1e-15
 
 CLASSIFICATION_MEASURES = ("brier", "rps", "log_loss", "auc_aunu", "accuracy", "mcc")
@@ -114,23 +117,34 @@ def _margin_measures(k: int) -> dict[str, Column]:
     }
 
 
+def with_rank_buckets(df: DataFrame, group: Sequence[str], value: str, buckets: int = RANK_BUCKETS) -> DataFrame:
+    """Cut the values of each group into at most ``buckets`` consecutive buckets, as column ``_bucket``.
+
+    The cuts are quantiles of values chosen by their hash, so they are the same
+    whenever Spark computes them. ``df`` must hold one row per (group, value).
+    """
+    group = list(group)
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+    share = F.pmod(F.xxhash64(value), F.lit(1 << 30)) / float(1 << 30)
+    drawn = df.join(sizes, group, "inner").where(share * F.col("_rows") < buckets * RANK_DRAWS)
+    held = drawn.groupBy(*group).agg(F.array_sort(F.collect_list(value)).alias("_drawn"))
+    edges = held.select(*group, F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.lit(buckets - 1)),
+        lambda k: F.get(F.col("_drawn"), F.floor(k * F.size("_drawn") / buckets).cast("int")))).alias("_edges"))
+    number = F.size(F.filter("_edges", lambda edge: edge <= F.col(value)))
+    return df.join(edges, group, "left").withColumn("_bucket", F.coalesce(number, F.lit(0))).drop("_edges")
+
+
 def running_below(df: DataFrame, group: Sequence[str], value: str, counts: Sequence[str],
                   buckets: int = RANK_BUCKETS) -> DataFrame:
     """For every distinct ``value`` row, the sums of ``counts`` over rows of the
     same group with a strictly smaller value (columns ``<count>_below``).
 
-    ``df`` must hold one row per (group, value). Values are cut into at most
-    ``buckets`` equal-width buckets per group from the group's range; bucket
-    offsets come from a running sum over the bucket totals and the rest from
-    a running sum inside the bucket.
+    ``df`` must hold one row per (group, value). Offsets of the buckets come from a
+    running sum over the bucket totals and the rest from a running sum inside the bucket.
     """
     group = list(group)
-    rng = df.groupBy(*group).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    b = F.when(width > 0, F.least(
-        F.floor((F.col(value) - F.col("_lo")) / width * F.lit(buckets)).cast("int"),
-        F.lit(buckets - 1))).otherwise(F.lit(0))
-    with_b = df.join(rng, group, "inner").withColumn("_bucket", b).drop("_lo", "_hi")
+    with_b = with_rank_buckets(df, group, value, buckets)
     totals = with_b.groupBy(*group, "_bucket").agg(*[F.sum(c).alias(f"_bt_{c}") for c in counts])
     over_buckets = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -145,6 +159,30 @@ def running_below(df: DataFrame, group: Sequence[str], value: str, counts: Seque
     return out.drop("_bucket", *[f"_off_{c}" for c in counts])
 
 
+def exact_percentiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, list[float] | None]:
+    """Percentiles of each column, between the two nearest values; None for a column without values.
+
+    Values are placed by ``running_below``, and only those at the wanted places are
+    gathered, so no task holds all values of a column.
+    """
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).cast("double").alias("_value")) for c in columns])))
+    counted = long.where("_value is not null").groupBy("_column", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    placed = running_below(counted, ["_column"], "_value", ["_n"])
+    sizes = {r["_column"]: r["n"] for r in counted.groupBy("_column").agg(F.sum("_n").alias("n")).collect()}
+    wanted = {c: sorted({edge(share * (n - 1)) for share in shares for edge in (math.floor, math.ceil)}) for c, n in sizes.items()}
+    if not wanted:
+        return dict.fromkeys(columns)
+    places = F.create_map(*[x for c, at in wanted.items() for x in (F.lit(c), F.array(*[F.lit(k).cast("long") for k in at]))])
+    hit = F.filter(places[F.col("_column")], lambda k: (k >= F.col("_n_below")) & (k < F.col("_n_below") + F.col("_n")))
+    found = {(r["_column"], r["place"]): r["_value"] for r in placed.select("_column", "_value", F.explode(hit).alias("place")).collect()}
+
+    def between(c: str, place: float) -> float:
+        low, high = math.floor(place), math.ceil(place)
+        return found[c, low] if low == high else (high - place) * found[c, low] + (place - low) * found[c, high]
+
+    return {c: [between(c, share * (sizes[c] - 1)) for share in shares] if c in sizes else None for c in columns}
+
+
 def _auc_table(pred: DataFrame, group: Sequence[str], classes: Sequence[str], label: str) -> DataFrame:
     """Per group: pairwise numerators ``_a{j}{k}`` = sum over class-j rows of
     (class-k rows scored lower by p_j) + half the ties."""

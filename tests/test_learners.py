@@ -47,7 +47,7 @@ def _check_laws(preds, table, k_folds):
         assert r["fold"] == expected_fold[r["match_id"]]
 
 
-FAST = ["glm", "naive.bayes", "rf.cit", "rf.regularized", "rf.extra", "adaboost.m1", "adaboost.samme", "svm", "xgboost"]
+FAST = ["rf", "glm", "naive.bayes", "rf.cit", "rf.regularized", "rf.extra", "adaboost.m1", "adaboost.samme", "svm", "xgboost"]
 
 
 @pytest.mark.parametrize("learner_id", FAST)
@@ -74,7 +74,7 @@ def test_elastic_net_beats_the_prior(spark, planted):
     assert acc > prior + 0.15
 
 
-@pytest.mark.parametrize("learner_id", ["glm", "svm", "xgboost", "rf.extra"])
+@pytest.mark.parametrize("learner_id", ["glm", "svm", "xgboost", "rf", "rf.cit", "rf.regularized", "rf.extra"])
 def test_regressor_predictions_are_finite(spark, planted, learner_id):
     learner = regression_learners(trees=20)[learner_id]
     task = B.Task("t", planted, "goal_difference", ["shots", "x1", "x2", "constant"], kind="regr")
@@ -83,6 +83,29 @@ def test_regressor_predictions_are_finite(spark, planted, learner_id):
     assert all(math.isfinite(r["prediction"]) for r in rows)
 
 
+def test_features_tried_and_cuts_are_two_settings(spark, planted):
+    """Their product alone does not decide the model."""
+    task = B.Task("t", planted, "result", ["shots", "x1", "x2", "constant", "goal_difference"])
+    learner = classification_learners(trees=20)["rf.extra"]
+    found = []
+    for mtry, cuts in ((4, 5), (5, 4), (4, 5)):
+        fitted = B.fit_learner(learner, task, planted, {**learner.defaults(), "mtry": mtry, "cuts": cuts})
+        forest = fitted.model.model
+        assert forest.getFeatureSubsetStrategy() == str(mtry)
+        assert max(tree.depth for tree in forest.trees) > 1
+        found.append([tuple(r) for r in fitted.predict(planted).orderBy("match_id", "team_name").collect()])
+    assert found[0] == found[2] != found[1]
+
+
+def test_holdout_comparison_scores_every_learner_on_every_table(spark, planted):
+    tasks = [B.Task(name, planted, "result", ["shots", "x1", "constant"]) for name in ("plain", "scaled")]
+    learners = [notebook_learners(trees=20)[name] for name in ("naive_bayes", "decision_tree")]
+    rows = B.holdout_compare(spark, learners, tasks, ["brier", "accuracy"], scale_tasks=("scaled",)).collect()
+    assert {(r["task_id"], r["learner_id"], r["measure"]) for r in rows} == {
+        (t.id, lr.id, m) for t in tasks for lr in learners for m in ("brier", "accuracy")}
+    assert all(r["error"] is None and 0 <= r["value"] <= 2 for r in rows)
+
+
 def test_tuning_is_seeded_and_picks_the_lowest_score(spark, planted):
     learner = classification_learners()["glm"]
     task = B.Task("t", planted, "result", ["shots", "x1", "x2", "constant"])

@@ -74,6 +74,30 @@ def test_rank_buckets_do_not_change_auc(spark):
     assert math.isclose(a, float(np.mean(brute)), abs_tol=1e-12)
 
 
+def test_ranks_of_scores_piled_near_the_ends(spark):
+    """Buckets stay even although nearly all scores lie within a millionth of 0 or 1."""
+    rng = np.random.default_rng(4)
+    scores = np.unique(np.concatenate([rng.random(9000) * 1e-6, 1 - rng.random(9000) * 1e-6, rng.random(50)]))
+    rows = spark.createDataFrame([("a", float(x), 2) for x in scores] + [("b", 0.5, 3)], "g string, x double, n int")
+    sizes = [r["count"] for r in M.with_rank_buckets(rows, ["g"], "x", 32).groupBy("g", "_bucket").count().collect()]
+    assert max(sizes) < 2 * len(scores) / 32
+    below = {(r["g"], r["x"]): r["n_below"] for r in M.running_below(rows, ["g"], "x", ["n"], 32).collect()}
+    assert below == {**{("a", float(x)): 2 * k for k, x in enumerate(scores)}, ("b", 0.5): 0}
+
+
+def test_exact_percentiles(spark):
+    rng = np.random.default_rng(6)
+    rows = [(float(x), None, float(x // 3) if x > -1 else None) for x in rng.normal(size=501).round(1) * 7]
+    df = spark.createDataFrame(rows, "x double, empty double, ties double")
+    shares = [k / 20 for k in range(21)]
+    found = M.exact_percentiles(df, ["x", "empty", "ties"], shares)
+    for name, at in (("x", 0), ("ties", 2)):
+        values = [r[at] for r in rows if r[at] is not None]
+        assert np.allclose(found[name], np.quantile(values, shares), atol=1e-12)
+    assert found["empty"] is None
+    assert M.exact_percentiles(df.limit(0), ["x"], shares) == {"x": None}
+
+
 def test_leaderboard_voids_missing_folds(spark):
     wide = spark.createDataFrame([("t", "l", 0, 1.0), ("t", "l", 1, 3.0), ("t", "m", 0, 2.0),
                                   ("t", "m", 1, None)], "task_id string, learner_id string, fold int, brier double")
