@@ -2,8 +2,8 @@
 
 Each function takes ``(spark, data_dir)``, where ``data_dir`` holds
 ``competitions.parquet``, ``matches.parquet`` and ``match_events.parquet``,
-and returns a lazy DataFrame. Nothing is collected; the caller decides
-whether to write, show or count.
+and returns a DataFrame. The flat tables and the featured events are written on
+first use, bucketed by match, and every later job over the same files reads them.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from ..functions.columns import null_sentinel
 from ..operators import cleaning, density, inputs, metrics, possession
 from ..session import shared_dir
 from ..sources import feeds, snapshots
+from ..sources.written import written_table
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,27 +33,34 @@ def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- Flat tables -----------------------------------------------------------------
 
+def _inputs(data_dir: str) -> list[str]:
+    return [f"{data_dir}/matches.parquet", f"{data_dir}/match_events.parquet"]
+
+
 def compile_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat event table of listed matches, one row per distinct event."""
-    return cleaning.compile_events(_events(spark, data_dir), _matches(spark, data_dir))
+    return written_table(spark, "events", _inputs(data_dir), lambda: cleaning.compile_events(
+        _events(spark, data_dir), _matches(spark, data_dir)), order=["event_index"])
 
 
 def compile_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat match table: newest listing version, one row per manager pair."""
-    return cleaning.compile_matches(_matches(spark, data_dir))
+    return written_table(spark, "matches", _inputs(data_dir)[:1], lambda: cleaning.compile_matches(_matches(spark, data_dir)))
 
 
 def latest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.latest_matches(_matches(spark, data_dir))
 
 
-def featured_events(spark: SparkSession, data_dir: str, keep_flags: bool = True) -> DataFrame:
-    return possession.add_possession_features(compile_events(spark, data_dir), keep_flags=keep_flags)
+def featured_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat events with possession features and the flags of phase and spell starts."""
+    return written_table(spark, "featured_events", _inputs(data_dir), lambda: possession.add_possession_features(
+        cleaning.compile_events(_events(spark, data_dir), _matches(spark, data_dir))), order=["event_index"])
 
 
 def make_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Possession features of every clean event."""
-    return featured_events(spark, data_dir, keep_flags=False).select(*possession.MAKE_FEATURES_COLUMNS)
+    return featured_events(spark, data_dir).select(*possession.MAKE_FEATURES_COLUMNS)
 
 
 def team_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +105,14 @@ def winners_recover_faster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def possession_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Featured events made by the team in possession."""
-    return possession.possession_events(featured_events(spark, data_dir, keep_flags=False)).select(
+    return possession.possession_events(featured_events(spark, data_dir)).select(
         "id", "match_id", "event_index", "type_name",
         "time_in_last_defensive_phase", "possession_rate")
 
 
 def shot_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shots with goal flag and recovery time."""
-    return possession.shot_events(featured_events(spark, data_dir, keep_flags=False))
+    return possession.shot_events(featured_events(spark, data_dir))
 
 
 def recovery_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,17 +122,17 @@ def recovery_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phase_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per offensive phase."""
-    return possession.phase_table(featured_events(spark, data_dir, keep_flags=False))
+    return possession.phase_table(featured_events(spark, data_dir))
 
 
 def player_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per player spell."""
-    return possession.player_spells(featured_events(spark, data_dir, keep_flags=False))
+    return possession.player_spells(featured_events(spark, data_dir))
 
 
 def first_phase_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening phase of each period and its event count."""
-    return possession.first_phase_per_period(featured_events(spark, data_dir, keep_flags=False))
+    return possession.first_phase_per_period(featured_events(spark, data_dir))
 
 
 def successful_passes(spark: SparkSession, data_dir: str) -> DataFrame:
