@@ -238,6 +238,22 @@ def clean_event_rows(events: DataFrame, matches: DataFrame) -> DataFrame:
 GOAL_CENTRE = (120.0, 40.0)
 
 
+def _listed_shots(events: DataFrame, matches: DataFrame) -> DataFrame:
+    """Shots of listed matches, one row per id."""
+    return (events
+            .where(null_sentinel("type.name") == F.lit("Shot"))
+            .join(listed_match_ids(matches), "match_id", "left_semi")
+            .select("id", "match_id", "location", "shot")
+            .dropDuplicates(["id"]))
+
+
+def shot_end_locations(events: DataFrame, matches: DataFrame) -> DataFrame:
+    """Where each shot ended: across the pitch and, where three values are given, its height."""
+    end = F.col("shot.end_location")
+    return _listed_shots(events, matches).select("id", "match_id", *[
+        F.try_element_at(end, F.lit(k)).alias(f"shot_end_{axis}") for k, axis in enumerate("xyz", 1)])
+
+
 def shot_context(events: DataFrame, matches: DataFrame) -> DataFrame:
     """Distance and angle to goal, nearest opponent and keeper of each shot.
 
@@ -253,11 +269,7 @@ def shot_context(events: DataFrame, matches: DataFrame) -> DataFrame:
     gaps = F.transform(opponents, lambda e: F.hypot(
         F.try_element_at(e["location"], F.lit(1)) - x,
         F.try_element_at(e["location"], F.lit(2)) - y))
-    shots = (events
-             .where(null_sentinel("type.name") == F.lit("Shot"))
-             .join(listed_match_ids(matches), "match_id", "left_semi")
-             .select("id", "match_id", "location", "shot")
-             .dropDuplicates(["id"]))
+    shots = _listed_shots(events, matches)
     return shots.select(
         "id", "match_id",
         F.hypot(gx - x, gy - y).alias("distance"),

@@ -1,7 +1,7 @@
 """The table jobs restated in plain SQL (DuckDB dialect), for testing.
 
 Each constant is a complete query over the raw feed tables registered as
-views ``competitions``, ``matches`` and ``match_events``. The SQL follows a
+views ``competitions``, ``matches``, ``match_events`` and ``lineups``. The SQL follows a
 different route from the Spark jobs on purpose: phases and spells go through
 a phase table joined back, metrics through three aggregates merged by outer
 joins, so agreement between the two is a real check. Times are whole
@@ -434,6 +434,81 @@ SELECT g.cohort, g.point, g.gx AS x,
 FROM grid g JOIN vals v ON g.cohort = v.cohort
 GROUP BY g.cohort, g.point, g.gx, g.n, g.bandwidth"""
 
+SHOT_END_LOCATIONS_SQL = """SELECT DISTINCT id, match_id, shot['end_location'][1] AS shot_end_x,
+  shot['end_location'][2] AS shot_end_y, shot['end_location'][3] AS shot_end_z
+FROM match_events WHERE "type"['name'] = 'Shot' AND match_id IN (SELECT match_id FROM matches)"""
+
+COMPILE_LINEUPS_SQL = """WITH sides AS (
+  SELECT DISTINCT ON (match_id, team_id) * FROM lineups WHERE match_id IN (SELECT match_id FROM matches)
+), players AS (
+  SELECT match_id, team_id, team_name, i - 1 AS player_row, lineup[i] AS p
+  FROM (SELECT *, unnest(range(1, len(lineup) + 1)) AS i FROM sides)
+), stints AS (
+  SELECT *, k - 1 AS stint, p['positions'][k] AS s
+  FROM (SELECT *, unnest(range(1, greatest(coalesce(len(p['positions']), 0), 1) + 1)) AS k FROM players)
+)
+SELECT match_id, team_id, nullif(team_name, 'NULL') AS team_name, player_row, stint, p['player_id'] AS player_id,
+  nullif(p['player_name'], 'NULL') AS player_name, p['jersey_number'] AS jersey_number, nullif(s['position'], 'NULL') AS position,
+  s['from_period'] AS from_period,
+  split_part(s['from'], ':', 1)::BIGINT * 60 + split_part(s['from'], ':', 2)::BIGINT AS from_second,
+  s['to_period'] AS to_period, split_part(s['to'], ':', 1)::BIGINT * 60 + split_part(s['to'], ':', 2)::BIGINT AS to_second,
+  nullif(s['start_reason'], 'NULL') AS start_reason, nullif(s['end_reason'], 'NULL') AS end_reason
+FROM stints"""
+
+# Minutes are counted second by second, and times compare as (period, second).
+PLAYER_INVOLVEMENT_SQL = f"""WITH stints AS (
+  SELECT * FROM ({COMPILE_LINEUPS_SQL}) WHERE player_id IS NOT NULL AND from_period IS NOT NULL AND from_second IS NOT NULL
+), phases AS ({PHASE_TABLE_SQL}), spells AS ({PLAYER_SPELLS_SQL}),
+clock AS (
+  SELECT match_id, "index" AS first_index, period, minute * 60 + second AS at
+  FROM match_events QUALIFY row_number() OVER (PARTITION BY match_id, "index" ORDER BY id) = 1
+), periods AS (
+  SELECT match_id, period, min(minute * 60 + second) AS low, max(minute * 60 + second) AS high FROM match_events GROUP BY ALL
+), seconds AS (
+  SELECT DISTINCT match_id, team_id, player_id, period, unnest(range(
+    CASE WHEN from_period < period THEN low ELSE greatest(low, from_second) END,
+    CASE WHEN to_period IS NULL OR to_second IS NULL OR to_period > period THEN high ELSE least(high, to_second) END)) AS second
+  FROM stints JOIN periods USING (match_id)
+  WHERE from_period <= period AND (to_period IS NULL OR to_second IS NULL OR to_period >= period)
+), played AS (
+  SELECT match_id, team_id, player_id, count(*) / 60.0::DOUBLE AS minutes_played FROM seconds GROUP BY ALL
+), on_phase AS (
+  SELECT DISTINCT s.match_id, s.team_id, s.player_id, p.offensive_phase, p.length, p.recovery_time
+  FROM stints s JOIN phases p ON p.match_id = s.match_id AND p.possession_team_id = s.team_id
+  JOIN clock c ON c.match_id = p.match_id AND c.first_index = p.first_index
+  WHERE (c.period, c.at) >= (from_period, from_second)
+    AND (to_period IS NULL OR to_second IS NULL OR (c.period, c.at) < (to_period, to_second))
+), on_spell AS (
+  SELECT DISTINCT s.match_id, s.team_id, s.player_id, p.player_possession, p.length
+  FROM stints s JOIN spells p ON p.match_id = s.match_id AND p.player_id = s.player_id
+  JOIN clock c ON c.match_id = p.match_id AND c.first_index = p.first_index
+  WHERE (c.period, c.at) >= (from_period, from_second)
+    AND (to_period IS NULL OR to_second IS NULL OR (c.period, c.at) < (to_period, to_second))
+)
+SELECT match_id, team_id, player_id, coalesce(any_value(minutes_played), 0) AS minutes_played,
+  (SELECT count(*) FROM on_phase p WHERE p.match_id = s.match_id AND p.team_id = s.team_id AND p.player_id = s.player_id) AS phases,
+  (SELECT coalesce(sum(length), 0) FROM on_phase p WHERE p.match_id = s.match_id AND p.team_id = s.team_id AND p.player_id = s.player_id) AS phase_time,
+  (SELECT avg(recovery_time) FROM on_phase p WHERE p.match_id = s.match_id AND p.team_id = s.team_id AND p.player_id = s.player_id) AS avg_recovery_time,
+  (SELECT count(*) FROM on_spell p WHERE p.match_id = s.match_id AND p.team_id = s.team_id AND p.player_id = s.player_id) AS spells,
+  (SELECT coalesce(sum(length), 0) FROM on_spell p WHERE p.match_id = s.match_id AND p.team_id = s.team_id AND p.player_id = s.player_id) AS spell_time
+FROM stints s LEFT JOIN played USING (match_id, team_id, player_id)
+GROUP BY match_id, team_id, player_id"""
+
+_FORM_METRICS = ("avg_recovery_time", "avg_player_possession", "shots", "expulsions", "passes",
+                 "passes_success_rate", "corners", "fouls", "avg_team_possession")
+TEAM_FORM_SQL = f"""WITH {LATEST_MATCHES_CTE}, metrics AS ({TEAM_METRICS_SQL}), sides AS (
+  SELECT match_id, match_date, 'home' AS side, home_team['home_team_id'] AS team_id, home_team['home_team_name'] AS team_name FROM latest
+  UNION ALL
+  SELECT match_id, match_date, 'away', away_team['away_team_id'], away_team['away_team_name'] FROM latest
+), ranked AS (
+  SELECT s.match_id, s.side, m.*, row_number() OVER (PARTITION BY s.match_id, s.side ORDER BY h.match_date DESC, h.match_id DESC) AS place
+  FROM sides s JOIN sides h ON h.team_id = s.team_id AND h.match_date < s.match_date
+  JOIN metrics m ON m.match_id = h.match_id AND m.team_name = h.team_name
+)
+SELECT s.match_id, s.side, s.team_id, s.team_name, count(r.place) AS matches, {", ".join(f"avg(r.{m}) AS {m}" for m in _FORM_METRICS)}
+FROM sides s LEFT JOIN ranked r ON r.match_id = s.match_id AND r.side = s.side AND r.place <= 5
+GROUP BY s.match_id, s.side, s.team_id, s.team_name"""
+
 # Queries keyed by the name of the job they restate.
 TABLE_QUERIES_SQL = {
     "compile_events": COMPILE_EVENTS_SQL,
@@ -457,4 +532,8 @@ TABLE_QUERIES_SQL = {
     "events_for_competitions": EVENTS_FOR_COMPETITIONS_SQL,
     "shot_context": SHOT_CONTEXT_SQL,
     "recovery_density": RECOVERY_DENSITY_SQL,
+    "shot_end_locations": SHOT_END_LOCATIONS_SQL,
+    "compile_lineups": COMPILE_LINEUPS_SQL,
+    "player_involvement": PLAYER_INVOLVEMENT_SQL,
+    "team_form": TEAM_FORM_SQL,
 }

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import null_sentinel
-from ..operators import cleaning, density, inputs, metrics, possession
+from ..operators import cleaning, density, form, inputs, lineups, metrics, possession
 from ..session import shared_dir
 from ..sources import feeds, snapshots
 from ..sources.written import written_table
@@ -145,6 +145,11 @@ def shot_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.shot_context(_events(spark, data_dir), _matches(spark, data_dir))
 
 
+def shot_end_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each shot ended."""
+    return cleaning.shot_end_locations(_events(spark, data_dir), _matches(spark, data_dir))
+
+
 def match_goals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed scores against goals in the event log."""
     return metrics.match_goals_check(latest_matches(spark, data_dir), compile_events(spark, data_dir))
@@ -155,6 +160,26 @@ def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.event_quarantine(_events(spark, data_dir), _matches(spark, data_dir))
 
 
+# --- Players and teams ----------------------------------------------------------------
+
+def compile_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat lineup table: one row per player and stint on the pitch."""
+    sources = [f"{data_dir}/lineups.parquet", f"{data_dir}/matches.parquet"]
+    return written_table(spark, "lineups", sources, lambda: lineups.compile_lineups(
+        feeds.read_lineups_table(spark, data_dir), _matches(spark, data_dir)))
+
+
+def player_involvement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes played, team phases while on the pitch and own spells of every player."""
+    return lineups.player_involvement(compile_lineups(spark, data_dir), _events(spark, data_dir),
+                                      phase_table(spark, data_dir), player_spells(spark, data_dir))
+
+
+def team_form(spark: SparkSession, data_dir: str, n: int = form.FORM_MATCHES) -> DataFrame:
+    """Mean metrics of both sides of every listed match over their last ``n`` matches before it."""
+    return form.team_form(latest_matches(spark, data_dir), team_metrics(spark, data_dir), n)
+
+
 # --- Competitions -----------------------------------------------------------------------
 
 COMPETITION_COLUMNS = ["competition_id", "season_id", "competition_name", "season_name",

@@ -3,8 +3,8 @@
 Two layouts are supported, both read with the declared schemas of
 :mod:`matchlab.sources.schemas`:
 
-* Parquet tables ``<dir>/competitions.parquet``, ``<dir>/matches.parquet`` and
-  ``<dir>/match_events.parquet`` (what the analysis jobs use);
+* Parquet tables ``<dir>/competitions.parquet``, ``<dir>/matches.parquet``,
+  ``<dir>/match_events.parquet`` and ``<dir>/lineups.parquet`` (what the analysis jobs use);
 * the open event-data feed's JSON files: ``competitions.json``,
   ``matches/<competition_id>/<season_id>.json`` and ``events/<match_id>.json``,
   each one JSON array. Event files carry no match id of their own; it is taken
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .schemas import DDL, MATCH_EVENTS_FIELDS
 
-TABLES = ("competitions", "matches", "match_events")
+TABLES = ("competitions", "matches", "match_events", "lineups")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,7 +28,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the three feed tables as Parquet, read with its declared schema."""
+    """One of the feed tables as Parquet, read with its declared schema."""
     if name not in DDL:
         raise ValueError(f"unknown feed table {name!r}; expected one of {TABLES}")
     return spark.read.schema(DDL[name]).parquet(table_path(data_dir, name))
@@ -46,6 +46,10 @@ def read_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "match_events")
 
 
+def read_lineups_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "lineups")
+
+
 # --- JSON feed layout -------------------------------------------------------
 
 def read_competitions_json(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -85,7 +85,16 @@ MATCH_EVENTS_FIELDS = [
 ]
 MATCH_EVENTS_DDL = ", ".join(MATCH_EVENTS_FIELDS)
 
+_STINT = ("struct<position_id: bigint, position: string, `from`: string, `to`: string, from_period: bigint, "
+          "to_period: bigint, start_reason: string, end_reason: string>")
+LINEUPS_DDL = ", ".join([
+    "match_id bigint", "team_id bigint", "team_name string",
+    ("lineup array<struct<player_id: bigint, player_name: string, player_nickname: string, "
+     f"jersey_number: bigint, positions: array<{_STINT}>>>"),
+])
+
 DDL = {
+    "lineups": LINEUPS_DDL,
     "competitions": COMPETITIONS_DDL,
     "matches": MATCHES_DDL,
     "match_events": MATCH_EVENTS_DDL,

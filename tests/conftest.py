@@ -50,7 +50,7 @@ def odd_dir():
 def duck_connection(data_dir: str):
     import duckdb
     con = duckdb.connect()
-    for name in ("competitions", "matches", "match_events"):
+    for name in ("competitions", "matches", "match_events", "lineups"):
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
