@@ -24,7 +24,7 @@ LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
 # Words that a task holds at once, together with their counts.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 3_000_000
 # Ranks along one side of a tile, and the pairs from which it is counted as a full table.
 TILE = 1024
 DENSE = TILE * TILE // 16
@@ -121,7 +121,7 @@ def _frequent(rows: DataFrame, by: list[str], least: int) -> DataFrame:
     """Rows of phrases found ``least`` times in all blocks together: their count ``a``
     and an ``id``, the smallest of their keys."""
     same = Window.partitionBy(*by)
-    counted = rows.where("key is not null").drop("places").select("*", F.sum("n").over(same).alias("a"), F.min("key").over(same).alias("id"))
+    counted = rows.where("key is not null").drop("places", "block").select("*", F.sum("n").over(same).alias("a"), F.min("key").over(same).alias("id"))
     return counted.where(F.col("a") >= least)
 
 
@@ -150,7 +150,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         marks = known.select(F.shiftright("key", NUMBER_BITS).alias("block"), "key", "id", "a")
         longer = scratch.store(blocks.groupBy("block").cogroup(marks.groupBy("block")).applyInPandas(_pair, PAIRS))
         scratch.drop(rows)
-        rows, known = longer, scratch.store(_frequent(longer, ["left", "right"], least))
+        shorter_known, rows, known = known, longer, scratch.store(_frequent(longer, ["left", "right"], least))
         # Counts of what a phrase begins and ends with come from the two phrases it is made of.
         one = known.where("key = id").select("id", "left", "right", "a")
         first = phrases.select(F.col("id").alias("left"), "lang", "phrase", "heads")
@@ -158,6 +158,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         grown = scratch.store(one.join(first, "left").join(second, "right").select(
             "id", "left", "right", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last", "a",
             F.concat("heads", F.array("a")).alias("heads"), F.concat(F.array("a"), "tails").alias("tails")))
+        scratch.drop(shorter_known)
         if length > 2:
             covered = grown.select(F.explode(F.array("left", "right")).alias("id"), "a").distinct()
             shorter = phrases.join(covered, ["id", "a"], "left_anti").select("lang", "phrase", "a", "heads", "tails")
