@@ -260,13 +260,19 @@ def cross_validate(learners: Sequence[Learner], task: Task, n_candidates: int =
     return out
 
 
+def _registered(task: Task, measures: Sequence[str]) -> list[M.Measure]:
+    """Measures that users registered for this kind of task, besides those asked for."""
+    return [m for m in M.registered_measures(task.kind) if m.id not in measures]
+
+
 def score_predictions(task: Task, preds: DataFrame, group: Sequence[str],
                       measures: Sequence[str]) -> DataFrame:
+    """One row per group with the measures asked for and the registered ones."""
     labelled = preds.withColumnRenamed(task.target, "label")
+    custom = _registered(task, measures)
     if task.kind == "classif":
-        custom = [m for m in M.registered_measures() if m.id not in measures]
         return M.classification_scores(labelled, group, measures, task.classes, custom=custom)
-    return M.regression_scores(labelled, group, measures)
+    return M.regression_scores(labelled, group, measures, custom=custom)
 
 
 def compare(spark: SparkSession, learners: Sequence[Learner], task: Task,
@@ -274,28 +280,23 @@ def compare(spark: SparkSession, learners: Sequence[Learner], task: Task,
             folds: int = OUTER_FOLDS, parallelism: int = 4) -> DataFrame:
     """Mean per-fold score per (learner_id, measure), with the error text of failed learners.
 
-    A mean covers the folds that have test rows; a null fold score voids it.
+    A mean covers the folds that have test rows; a null fold score voids it. The
+    predictions of all learners are scored together.
     """
     results = cross_validate(learners, task, n_candidates, seed, folds, parallelism)
-    extra = [m.id for m in M.registered_measures() if m.id not in measures] if task.kind == "classif" else []
-    all_measures = list(measures) + extra
-    rows = []
-    for lr in learners:
-        preds, error = results[lr.id]
+    names = [*measures, *[m.id for m in _registered(task, measures)]]
+    every = None
+    for name, (preds, _) in results.items():
         if preds is not None:
-            try:
-                per_fold = score_predictions(task, preds, ["fold"], measures)
-                means = per_fold.agg(*[F.avg(m).alias(m) for m in all_measures],
-                                     *[F.count(m).alias(f"n_{m}") for m in all_measures],
-                                     F.count(F.lit(1)).alias("folds")).first()
-                for m in all_measures:
-                    ok = means[f"n_{m}"] == means["folds"]
-                    rows.append((lr.id, m, float(means[m]) if ok and means[m] is not None else None, None))
-                continue
-            except Exception as exc:
-                error = f"{type(exc).__name__}: {exc}"
-        for m in all_measures:
-            rows.append((lr.id, m, None, error or "failed"))
+            own = preds.withColumn("learner_id", F.lit(name))
+            every = own if every is None else every.unionByName(own)
+    means = {}
+    if every is not None:
+        per_fold = score_predictions(task, every, ["learner_id", "fold"], measures)
+        whole = [F.when(F.count(m) == F.count(F.lit(1)), F.avg(m)).cast("double").alias(m) for m in names]
+        means = {row["learner_id"]: row for row in per_fold.groupBy("learner_id").agg(*whole).collect()}
+    rows = [(lr.id, m, means[lr.id][m] if lr.id in means else None,
+             None if lr.id in means else results[lr.id][1] or "no rows to predict") for lr in learners for m in names]
     return spark.createDataFrame(rows, "learner_id string, measure string, value double, error string")
 
 
@@ -333,14 +334,14 @@ def holdout_compare(spark: SparkSession, learners: Sequence[Learner], tasks: Seq
 
     def run(job):
         task, table, lr = job
+        names = [*measures, *[m.id for m in _registered(task, measures)]]
         try:
             fitted = fit_learner(lr, task, table.where(~F.col("_test")), lr.defaults(), seed)
             preds = fitted.predict(table.where(F.col("_test")), [task.target]).withColumn("fold", F.lit(0))
             sc = score_predictions(task, preds, ["fold"], measures).first()
-            return [(task.id, lr.id, m, None if sc is None or sc[m] is None else float(sc[m]), None)
-                    for m in measures]
+            return [(task.id, lr.id, m, None if sc is None or sc[m] is None else float(sc[m]), None) for m in names]
         except Exception as exc:
-            return [(task.id, lr.id, m, None, f"{type(exc).__name__}: {exc}") for m in measures]
+            return [(task.id, lr.id, m, None, f"{type(exc).__name__}: {exc}") for m in names]
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         rows = [r for rs in pool.map(run, jobs) for r in rs]

@@ -263,8 +263,9 @@ def _average_ranks(df: DataFrame, group: Sequence[str], value: str, name: str) -
 
 def regression_scores(pred: DataFrame, group: Sequence[str],
                       measures: Sequence[str] = REGRESSION_MEASURES,
-                      label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row per group: ``n``, root mean squared error and Spearman's rho."""
+                      label: str = "label", prediction: str = "prediction",
+                      custom: Sequence[Measure] = ()) -> DataFrame:
+    """One row per group: ``n``, root mean squared error, Spearman's rho and ``custom`` measures."""
     group = list(group)
     base = pred.select(*group, F.col(label).cast("double").alias("_y"),
                        F.col(prediction).cast("double").alias("_f"))
@@ -281,7 +282,10 @@ def regression_scores(pred: DataFrame, group: Sequence[str],
         rho = rho.select(*group, F.when((F.col("_sy") > 0) & (F.col("_sf") > 0),
                                         F.col("_cov") / (F.col("_sy") * F.col("_sf"))).alias("spearman"))
         out = out.join(rho, group, "left")
-    return out.select(*group, "n", *measures)
+    if custom:
+        own = pred.groupBy(*group).agg(*[m.aggregate((), label, prediction).alias(m.id) for m in custom])
+        out = out.join(own, group, "left")
+    return out.select(*group, "n", *measures, *[m.id for m in custom])
 
 
 # --- User-defined measures ---------------------------------------------------------------
@@ -299,6 +303,7 @@ class Measure:
     best: float
     worst: float
     fn: Callable[[Sequence[str], str, str], Column]
+    kind: str = "classif"  # or "regr", for predictions of a number
 
     def aggregate(self, classes: Sequence[str], label: str, prediction: str) -> Column:
         return self.fn(classes, label, prediction)
@@ -308,16 +313,16 @@ _REGISTRY: dict[str, Measure] = {}
 
 
 def make_measure(id: str, name: str, minimize: bool, best: float, worst: float,
-                 fn: Callable[[Sequence[str], str, str], Column]) -> Measure:
-    """Register a measure so every benchmark computes it next to the built-ins."""
-    m = Measure(id, name, minimize, best, worst, fn)
+                 fn: Callable[[Sequence[str], str, str], Column], kind: str = "classif") -> Measure:
+    """Register a measure so every benchmark of its kind computes it next to the built-ins."""
+    m = Measure(id, name, minimize, best, worst, fn, kind)
     _REGISTRY[id] = m
     MEASURE_RANGES[id] = (minimize, best, worst)
     return m
 
 
-def registered_measures() -> list[Measure]:
-    return list(_REGISTRY.values())
+def registered_measures(kind: str = "classif") -> list[Measure]:
+    return [m for m in _REGISTRY.values() if m.kind == kind]
 
 
 def unregister_measure(id: str) -> None:

@@ -43,6 +43,11 @@ def _flags(featured: DataFrame) -> DataFrame:
                         & (F.row_number().over(w_spell) == 1)))
 
 
+# Possession rates are added up in whole units of this share, so that the mean doesn't
+# depend on the order in which Spark reads the events.
+RATE_UNIT = 2.0 ** -44
+
+
 def _n(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0))
 
@@ -83,7 +88,7 @@ def team_metric_table(featured: DataFrame) -> DataFrame:
         _n(acts & (F.col("type_name") == "Ball Receipt*")).alias("successful_passes"),
         _n(acts & (F.col("pass_type_name") == "Corner")).alias("corners"),
         _n(acts & (F.col("type_name") == "Foul Committed")).alias("fouls"),
-        F.avg("rate").alias("avg_team_possession"),
+        F.sum(F.round(F.col("rate") / RATE_UNIT).cast("bigint")).alias("_rate_sum"), F.count("rate").alias("_rate_n"),
         F.sum("recovery_ms").alias("_rec_sum"), F.count("recovery_ms").alias("_rec_n"),
         F.sum("spell_ms").alias("_spell_sum"), F.count("spell_ms").alias("_spell_n"),
     )
@@ -105,7 +110,7 @@ def team_metric_table(featured: DataFrame) -> DataFrame:
         F.when(F.col("passes") > 0, F.col("successful_passes") / F.col("passes")).alias("passes_success_rate"),
         when_acts("corners").alias("corners"),
         when_acts("fouls").alias("fouls"),
-        "avg_team_possession",
+        F.when(F.col("_rate_n") > 0, F.col("_rate_sum") * RATE_UNIT / F.col("_rate_n")).alias("avg_team_possession"),
     )
 
 

@@ -39,19 +39,21 @@ def kfold_assignment(model_table: DataFrame, seed: int = DEFAULT_SEED,
                              outer_fold(seed, k_outer).alias("fold"),
                              inner_fold(seed, k_inner).alias("inner_fold"))
     if report_empty:
-        warn_empty_folds(out, "fold", k_outer)
+        warn_empty_folds(out, k_outer, k_inner)
     return out
 
 
-def warn_empty_folds(assigned: DataFrame, fold_col: str, k: int) -> list[int]:
-    """Log a warning for every fold without rows; returns the empty folds.
+def warn_empty_folds(assigned: DataFrame, k_outer: int, k_inner: int) -> list[str]:
+    """Log a warning for every fold without rows, inner folds of each training set included.
 
-    Only the per-fold counts (at most ``k`` rows) reach the driver.
+    Returns the warnings. Only the numbers of the folds in use reach the driver.
     """
-    seen = {r[fold_col] for r in assigned.groupBy(fold_col).count().collect()}
-    empty = [f for f in range(k) if f not in seen]
-    for f in empty:
-        log.warning("fold %s of %s has no rows", f, k)
+    seen = {(r["fold"], r["inner_fold"]) for r in assigned.select("fold", "inner_fold").distinct().collect()}
+    empty = [f"fold {f} of {k_outer} has no rows" for f in range(k_outer) if all(fold != f for fold, _ in seen)]
+    empty += [f"inner fold {j} of {k_inner} has no rows when fold {f} is held out"
+              for f in range(k_outer) for j in range(k_inner) if not any(fold != f and inner == j for fold, inner in seen)]
+    for text in empty:
+        log.warning(text)
     return empty
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matchlab.functions.columns import fold_of
 from matchlab.learning import benchmark as B
+from matchlab.operators import measures as M
 from matchlab.learning.learners import classification_learners, notebook_learners, regression_learners
 
 CLASSES = ("loss", "draw", "win")
@@ -106,6 +107,25 @@ def test_holdout_comparison_scores_every_learner_on_every_table(spark, planted):
     assert all(r["error"] is None and 0 <= r["value"] <= 2 for r in rows)
 
 
+def test_registered_measures_appear_in_every_comparison(spark, planted):
+    M.make_measure("sure", "Mean probability of the true class", False, 1.0, 0.0, M.true_class_probability)
+    M.make_measure("bias", "Mean error", True, 0.0, 9.0, lambda classes, label, prediction: F.avg(F.col(prediction) - F.col(label)), kind="regr")
+    try:
+        classes = B.Task("t", planted, "result", ["shots", "x1"])
+        numbers = B.Task("t", planted, "goal_difference", ["shots", "x1"], kind="regr")
+        bayes, line = classification_learners()["naive.bayes"], regression_learners()["glm"]
+        for rows, expected in (
+            (B.compare(spark, [bayes], classes, ["brier"], folds=3), {"brier", "sure"}),
+            (B.holdout_compare(spark, [bayes], [classes], ["brier"]), {"brier", "sure"}),
+            (B.compare(spark, [line], numbers, ["rmse"], folds=3), {"rmse", "bias"}),
+        ):
+            found = {r["measure"]: r["value"] for r in rows.collect()}
+            assert found.keys() == expected and None not in found.values()
+    finally:
+        M.unregister_measure("sure")
+        M.unregister_measure("bias")
+
+
 def test_tuning_is_seeded_and_picks_the_lowest_score(spark, planted):
     learner = classification_learners()["glm"]
     task = B.Task("t", planted, "result", ["shots", "x1", "x2", "constant"])

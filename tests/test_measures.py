@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchlab.operators import measures as M
 from matchlab.operators.density import kernel_density
-from matchlab.operators.resampling import holdout_split, kfold_assignment, standardize
+from matchlab.operators.resampling import holdout_split, kfold_assignment, standardize, warn_empty_folds
 
 ROWS = [("win", .1, .2, .7), ("win", .2, .5, .3), ("draw", .3, .4, .3),
         ("loss", .6, .3, .1), ("loss", .3, .2, .5), ("win", .2, .2, .6)]
@@ -126,6 +126,11 @@ def test_folds_keep_matches_together(spark):
     assert split.where("s > 1").count() == 0
 
 
+def test_empty_outer_and_inner_folds_are_reported(spark):
+    rows = spark.createDataFrame([(0, 0), (0, 1), (1, 1)], "fold int, inner_fold int")
+    assert warn_empty_folds(rows, 3, 2) == ["fold 2 of 3 has no rows", "inner fold 0 of 2 has no rows when fold 0 is held out"]
+
+
 def test_standardize_gives_mean_zero_unit_sd(spark):
     df = spark.createDataFrame([(1, 1.0, 5.0, None), (2, 2.0, 5.0, 1.0), (3, 6.0, 5.0, 3.0)],
                                "k int, x double, constant double, gaps double")
