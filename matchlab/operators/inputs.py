@@ -67,23 +67,30 @@ def _paired(latest: DataFrame, metrics: DataFrame) -> DataFrame:
                          *[adv[c].alias(f"{c}_adv") for c in METRIC_COLUMNS])
 
 
-def _flags(df: DataFrame) -> list[Column]:
-    return [women_flag("gender").alias("women"),
-            home_flag("is_home", neutral_by_suffix("competition_name")).alias("home")]
+def _flags(neutral: Column | None) -> list[Column]:
+    rule = neutral_by_suffix("competition_name") if neutral is None else F.coalesce(neutral, F.lit(False))
+    return [women_flag("gender").alias("women"), home_flag("is_home", rule).alias("home")]
 
 
-def classification_input(latest: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Two rows per match: flags, win/loss/draw result, own and opponent metrics."""
+def classification_input(latest: DataFrame, metrics: DataFrame, neutral: Column | None = None) -> DataFrame:
+    """Two rows per match: flags, win/loss/draw result, own and opponent metrics.
+
+    ``neutral`` is a condition over ``match_id`` and ``competition_name`` for matches in
+    which no side is at home; by default, those of World Cups.
+    """
     p = _paired(latest, metrics)
-    return p.select("match_id", "team_name", *_flags(p),
+    return p.select("match_id", "team_name", *_flags(neutral),
                     result_label("own_score", "other_score").alias("result"),
                     *FEATURES_TEAM, *FEATURES_ADV)
 
 
-def regression_input(latest: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Two rows per match: flags, goal difference, own and opponent metrics."""
+def regression_input(latest: DataFrame, metrics: DataFrame, neutral: Column | None = None) -> DataFrame:
+    """Two rows per match: flags, goal difference, own and opponent metrics.
+
+    ``neutral`` is as for :func:`classification_input`.
+    """
     p = _paired(latest, metrics)
-    return p.select("match_id", "team_name", *_flags(p),
+    return p.select("match_id", "team_name", *_flags(neutral),
                     (F.col("own_score") - F.col("other_score")).alias("goal_difference"),
                     *FEATURES_TEAM, *FEATURES_ADV)
 

@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import null_sentinel
-from ..operators import cleaning, density, form, inputs, lineups, metrics, possession
+from ..operators import (
+    cleaning, density, factors, form, inputs, lineups, metrics, networks, possession, ratings, results,
+)
 from ..session import shared_dir
 from ..sources import feeds, snapshots
 from ..sources.written import written_table
@@ -74,16 +76,16 @@ def _metric_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- Model tables ------------------------------------------------------------------
 
-def classification_input(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_input(spark: SparkSession, data_dir: str, neutral: Column | None = None) -> DataFrame:
     """Two rows per match with flags, result and own and opponent metrics."""
     return inputs.classification_input(latest_matches(spark, data_dir),
-                                       team_metrics(spark, data_dir))
+                                       team_metrics(spark, data_dir), neutral)
 
 
-def regression_input(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_input(spark: SparkSession, data_dir: str, neutral: Column | None = None) -> DataFrame:
     """Two rows per match with flags, goal difference and own and opponent metrics."""
     return inputs.regression_input(latest_matches(spark, data_dir),
-                                   team_metrics(spark, data_dir))
+                                   team_metrics(spark, data_dir), neutral)
 
 
 def match_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +182,43 @@ def team_form(spark: SparkSession, data_dir: str, n: int = form.FORM_MATCHES) ->
     return form.team_form(latest_matches(spark, data_dir), team_metrics(spark, data_dir), n)
 
 
+def passing_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passes and centrality of every player in the passing of each side."""
+    return networks.passing_network(_events(spark, data_dir), _matches(spark, data_dir))
+
+
+def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating of every team, adjusted for opponents and home advantage."""
+    return ratings.team_ratings(latest_matches(spark, data_dir))
+
+
+# --- What decides matches ---------------------------------------------------------------
+
+def winning_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each metric separates winners from losers."""
+    return factors.winning_factors(classification_input(spark, data_dir))
+
+
+def winning_combinations(spark: SparkSession, data_dir: str, n: int = factors.CONDITIONS) -> DataFrame:
+    """Win rates of sides above or below their opponent in up to ``n`` metrics at once."""
+    return factors.winning_combinations(classification_input(spark, data_dir), n)
+
+
+def home_advantage(spark: SparkSession, data_dir: str, neutral: Column | None = None) -> DataFrame:
+    """Results of home sides per competition, on home and on neutral ground."""
+    return results.home_advantage(compile_matches(spark, data_dir), neutral)
+
+
+def deserved_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chances of each result of a match, given the quality of both sides' shots."""
+    return results.deserved_results(_events(spark, data_dir), latest_matches(spark, data_dir))
+
+
+def game_state_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each side plays while leading, level and trailing."""
+    return results.game_state_metrics(compile_events(spark, data_dir), phase_table(spark, data_dir))
+
+
 # --- Competitions -----------------------------------------------------------------------
 
 COMPETITION_COLUMNS = ["competition_id", "season_id", "competition_name", "season_name",
