@@ -8,6 +8,8 @@ full comparison to a few hundred small fits.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +21,17 @@ from ..operators.metrics import RECEIPT_METRIC_COLUMNS
 from ..operators.resampling import DEFAULT_SEED
 from . import tables
 from ..learning import benchmark as B
-from ..learning import explain
+from ..learning import explain, forecast, kept
 from ..session import shared_dir
+from ..sources.written import fingerprint
 from ..learning.learners import classification_learners, notebook_learners, regression_learners
 
 # Tuning candidates per tuned learner and outer fold in the registered jobs
 # (defaults first, then seeded random draws).
 TUNING_CANDIDATES = 3
 PARALLELISM = 8
+# The same for jobs that tune a single model.
+SINGLE_CANDIDATES = 10
 
 
 def classification_task(spark: SparkSession, data_dir: str) -> B.Task:
@@ -186,20 +191,40 @@ def boosted_trees_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- Comparisons -----------------------------------------------------------------------------
 
-def run_classification(spark: SparkSession, data_dir: str, n_candidates: int = TUNING_CANDIDATES,
-                       trees: int = 500) -> DataFrame:
-    """Ten classifiers, seven tuned, by five-fold cross-validation with six measures."""
+def run_classification(spark: SparkSession, data_dir: str, n_candidates: int = TUNING_CANDIDATES, trees: int = 500,
+                       seed: int = DEFAULT_SEED, folds: int = resampling.OUTER_FOLDS) -> DataFrame:
+    """Ten classifiers, seven tuned, by cross-validation with six measures."""
     learners = list(classification_learners(trees).values())
     return B.compare(spark, learners, classification_task(spark, data_dir),
-                     M.CLASSIFICATION_MEASURES, n_candidates, parallelism=PARALLELISM)
+                     M.CLASSIFICATION_MEASURES, n_candidates, seed, folds, parallelism=PARALLELISM)
 
 
-def run_regression(spark: SparkSession, data_dir: str, n_candidates: int = TUNING_CANDIDATES,
-                   trees: int = 500) -> DataFrame:
-    """Seven regressors, four tuned, by five-fold cross-validation with rmse and Spearman."""
+def run_regression(spark: SparkSession, data_dir: str, n_candidates: int = TUNING_CANDIDATES, trees: int = 500,
+                   seed: int = DEFAULT_SEED, folds: int = resampling.OUTER_FOLDS) -> DataFrame:
+    """Seven regressors, four tuned, by cross-validation with rmse and Spearman."""
     learners = list(regression_learners(trees).values())
     return B.compare(spark, learners, regression_task(spark, data_dir),
-                     M.REGRESSION_MEASURES, n_candidates, parallelism=PARALLELISM)
+                     M.REGRESSION_MEASURES, n_candidates, seed, folds, parallelism=PARALLELISM)
+
+
+def _model_folder(spark: SparkSession, data_dir: str, seed: int, *settings: object) -> str:
+    """Folder of models for these input files, this seed and these settings."""
+    read = fingerprint(spark, [f"{data_dir}/matches.parquet", f"{data_dir}/match_events.parquet"])
+    return shared_dir(spark, "models", read, f"seed-{seed}", *map(str, settings))
+
+
+def kept_models(spark: SparkSession, data_dir: str, learner_ids: Sequence[str] | None = None, n_candidates: int = SINGLE_CANDIDATES,
+                seed: int = DEFAULT_SEED, folds: int = resampling.OUTER_FOLDS) -> DataFrame:
+    """Keep every fold's model of the chosen classifiers (default: all ten) for later use."""
+    learners = classification_learners()
+    return kept.keep_models(spark, classification_task(spark, data_dir), [learners[i] for i in learner_ids or learners],
+                            _model_folder(spark, data_dir, seed, f"folds-{folds}", n_candidates), n_candidates, seed, folds, PARALLELISM)
+
+
+def fetch_model(spark: SparkSession, data_dir: str, learner_id: str, fold: int, n_candidates: int = SINGLE_CANDIDATES,
+                seed: int = DEFAULT_SEED, folds: int = resampling.OUTER_FOLDS) -> B.Fitted | None:
+    """The model that :func:`kept_models` kept for this learner and fold; None if there is none."""
+    return kept.fetch(spark, f"{_model_folder(spark, data_dir, seed, f'folds-{folds}', n_candidates)}/{learner_id}/{fold}")
 
 
 def notebook_benchmark(spark: SparkSession, data_dir: str, trees: int = 500) -> DataFrame:
@@ -244,6 +269,22 @@ def predict(spark: SparkSession, data_dir: str, learner_id: str = "glm", fold: i
                         *[f"p_{c}" for c in task.classes])
 
 
+# --- Forecasts -----------------------------------------------------------------------------------
+
+def _forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_table(tables.latest_matches(spark, data_dir), tables.team_form(spark, data_dir))
+
+
+def match_forecast(spark: SparkSession, data_dir: str, n_candidates: int = SINGLE_CANDIDATES, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Home, draw and away probabilities of every scheduled match from both sides' form."""
+    return forecast.forecast(_forecast_table(spark, data_dir), classification_learners()["glm"], n_candidates, seed)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, n_candidates: int = SINGLE_CANDIDATES, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Error of the forecasts of every past year, made from earlier years only."""
+    return forecast.backtest(_forecast_table(spark, data_dir), classification_learners()["glm"], n_candidates, seed)
+
+
 # --- Resampling and scaling of the model table --------------------------------------------------
 
 def kfold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,13 +318,13 @@ EXPLAINED_FEATURES = EXPLAIN_MODEL_FEATURES[1:]
 def explained_model(spark: SparkSession, data_dir: str, n_candidates: int = 1, fold: int = 0,
                     seed: int = DEFAULT_SEED):
     """Elastic-net classifier fitted on the labelled rows outside ``fold``, and the
-    whole (checkpointed) model table it is explained against."""
+    whole (checkpointed) model table it is explained against. The model is kept, so
+    later explanations of the same input fetch it."""
     task = B.Task("classification", tables.classification_input(spark, data_dir), "result",
                   list(EXPLAIN_MODEL_FEATURES))
     table = B.persist_table(task.table.withColumn("fold", resampling.outer_fold(seed)))
-    task.table = table
-    train = table.where(F.col("fold") != fold)
-    fitted = B.tune_and_fit(classification_learners()["glm"], task, train, n_candidates, seed)
+    fitted = kept.kept_or_fitted(spark, _model_folder(spark, data_dir, seed, "explained", n_candidates, fold), lambda: B.tune_and_fit(
+        classification_learners()["glm"], task, table.where(F.col("fold") != fold), n_candidates, seed))
     return fitted, table
 
 
@@ -318,15 +359,20 @@ def shapley(spark: SparkSession, data_dir: str, key: dict | None = None,
     return explain.shapley(fitted, table, key or first_row_key(table), samples, seed)
 
 
-def explain_model(spark: SparkSession, data_dir: str, n_candidates: int = TUNING_CANDIDATES,
+def feature_interactions(spark: SparkSession, data_dir: str, n_candidates: int = SINGLE_CANDIDATES,
+                         seed: int = DEFAULT_SEED) -> DataFrame:
+    """How strongly each feature of the explained model acts through others."""
+    fitted, table = explained_model(spark, data_dir, n_candidates, seed=seed)
+    return explain.interactions(fitted, table, EXPLAIN_MODEL_FEATURES)
+
+
+def explain_model(spark: SparkSession, data_dir: str, n_candidates: int = SINGLE_CANDIDATES,
                   seed: int = DEFAULT_SEED) -> DataFrame:
     """All four explanations of the first fold's tuned elastic net, as one long table.
 
-    The tuned model is fitted once and kept (saved under the shared
-    checkpoint folder) and reused by every method.
+    The tuned model is fitted once, kept and reused by every method.
     """
     fitted, table = explained_model(spark, data_dir, n_candidates, seed=seed)
-    fitted.model.model.write().overwrite().save(shared_dir(spark, "models", "explained_elastic_net"))
     key = first_row_key(table)
     a = explain.ale(fitted, table, EXPLAINED_FEATURES).select(
         F.lit("ale").alias("method"), "feature", "class", F.col("upper_edge").alias("x"),
