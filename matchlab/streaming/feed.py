@@ -151,6 +151,18 @@ def refresh_matches(spark: SparkSession, store: FeedStore, ids: DataFrame) -> No
     _replace_matches(spark, store.goals, goals, ids, buckets)
 
 
+def _arriving(spark: SparkSession, table: str, data_dir: str, file_pattern: str, max_files: int | None) -> DataFrame:
+    """A feed table as a stream of files.
+
+    The pattern names entries of ``data_dir``. Each is one file, or a folder of
+    files as Spark writes a table, whose files may bear any name.
+    """
+    reader = spark.readStream.schema(DDL[table])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(os.path.join(data_dir, file_pattern))
+
+
 def event_stream(spark: SparkSession, events_dir: str, store: FeedStore,
                  file_pattern: str = "match_events*.parquet", max_files: int | None = None):
     """Start the event feed over the Parquet files in ``events_dir``.
@@ -158,10 +170,7 @@ def event_stream(spark: SparkSession, events_dir: str, store: FeedStore,
     Processes every file present (``availableNow``), in arrival order, then
     stops; run it again later to take in new files. Returns the query.
     """
-    reader = spark.readStream.schema(DDL["match_events"]).option("pathGlobFilter", file_pattern)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    source = reader.parquet(events_dir)
+    source = _arriving(spark, "match_events", events_dir, file_pattern, max_files)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         ids = ingest_batch(batch, batch_id, store)

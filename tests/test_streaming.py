@@ -58,3 +58,14 @@ def test_listing_upsert_keeps_the_newest_version(spark):
     want = latest_matches(feeds.read_matches_table(spark, src)).select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert again.count() == got.count()
+
+
+def test_feeds_read_tables_stored_as_folders(spark, tmp_path):
+    src = sf_dir("sf0.001")
+    for name in ("matches", "match_events"):
+        feeds.read_table(spark, src, name).repartition(2).write.parquet(str(tmp_path / f"{name}.parquet"))
+    root = tempfile.mkdtemp(prefix="feed-store-")
+    events = tables.compile_events(spark, src)
+    got = streams.event_feed_stream(spark, str(tmp_path), root)
+    want = events.select(*got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
