@@ -69,3 +69,4 @@ def test_feeds_read_tables_stored_as_folders(spark, tmp_path):
     got = streams.event_feed_stream(spark, str(tmp_path), root)
     want = events.select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert sum(row["events"] for row in streams.incremental_features(spark, str(tmp_path), root).collect()) == events.count()
