@@ -243,10 +243,7 @@ def upsert_listing_batch(batch: DataFrame, store: FeedStore) -> None:
 
 def listing_stream(spark: SparkSession, matches_dir: str, store: FeedStore,
                    file_pattern: str = "matches*.parquet", max_files: int | None = None):
-    reader = spark.readStream.schema(DDL["matches"]).option("pathGlobFilter", file_pattern)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return (reader.parquet(matches_dir).writeStream
+    return (_arriving(spark, "matches", matches_dir, file_pattern, max_files).writeStream
             .foreachBatch(lambda batch, batch_id: upsert_listing_batch(batch, store))
             .option("checkpointLocation", store.checkpoint("listing"))
             .trigger(availableNow=True).start())

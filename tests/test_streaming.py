@@ -70,3 +70,6 @@ def test_feeds_read_tables_stored_as_folders(spark, tmp_path):
     want = events.select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert sum(row["events"] for row in streams.incremental_features(spark, str(tmp_path), root).collect()) == events.count()
+    listing = streams.listing_upsert(spark, str(tmp_path), root)
+    newest = latest_matches(feeds.read_matches_table(spark, src)).select(*listing.columns)
+    assert listing.exceptAll(newest).count() == 0 and newest.exceptAll(listing).count() == 0
