@@ -69,6 +69,9 @@ def test_feeds_read_tables_stored_as_folders(spark, tmp_path):
     got = streams.event_feed_stream(spark, str(tmp_path), root)
     want = events.select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    live = streams.live_team_metrics(spark, str(tmp_path), root)
+    whole = tables.team_metrics(spark, src).select(*live.columns)
+    assert live.exceptAll(whole).count() == 0 and whole.exceptAll(live).count() == 0
     goals = events.where("type_name = 'Shot' and shot_outcome_name = 'Goal'").count()
     assert sum(row["goals"] for row in streams.live_match_score(spark, str(tmp_path), root).collect()) == goals
     assert sum(row["events"] for row in streams.incremental_features(spark, str(tmp_path), root).collect()) == events.count()
