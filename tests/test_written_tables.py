@@ -7,7 +7,7 @@ import shutil
 
 from matchlab.operators import cleaning, metrics, possession
 from matchlab.plans import tables
-from matchlab.sources import feeds
+from matchlab.sources import feeds, written
 
 from .conftest import rows_of_spark
 
@@ -31,3 +31,17 @@ def test_new_input_gives_a_new_table(spark, small_dir, odd_dir, tmp_path):
         fresh = cleaning.compile_events(feeds.read_events_table(spark, folder), feeds.read_matches_table(spark, folder))
         assert found.count() == fresh.count()
         assert found.inputFiles() == tables.compile_events(spark, str(tmp_path)).inputFiles()
+
+
+def test_a_larger_input_gets_more_buckets_not_larger_ones(spark, small_dir, tmp_path, monkeypatch):
+    for name in ("matches", "match_events"):
+        shutil.copyfile(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    read = sum(file.stat().st_size for file in tmp_path.iterdir())
+    monkeypatch.setattr(written, "BUCKET_BYTES", read // 20)
+    found = tables.featured_events(spark, str(tmp_path))
+    details = {row["col_name"]: row["data_type"] for row in spark.sql(
+        f"DESCRIBE EXTENDED matchlab_featured_events_{written.LAYOUT}_{written.fingerprint(spark, tables._inputs(str(tmp_path)))}").collect()}
+    assert int(details["Num Buckets"]) >= 20 > int(before)
+    assert rows_of_spark(found) == rows_of_spark(tables.featured_events(spark, small_dir))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
