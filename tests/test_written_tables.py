@@ -45,3 +45,15 @@ def test_a_larger_input_gets_more_buckets_not_larger_ones(spark, small_dir, tmp_
     assert int(details["Num Buckets"]) >= 20 > int(before)
     assert rows_of_spark(found) == rows_of_spark(tables.featured_events(spark, small_dir))
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_many_rows_in_small_files_get_more_buckets(spark, small_dir, tmp_path, monkeypatch):
+    for name in ("matches", "match_events"):
+        shutil.copyfile(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    events = feeds.read_events_table(spark, str(tmp_path)).count()
+    monkeypatch.setattr(written, "BUCKET_ROWS", events // 20)
+    found = tables.compile_events(spark, str(tmp_path))
+    details = {row["col_name"]: row["data_type"] for row in spark.sql(
+        f"DESCRIBE EXTENDED matchlab_events_{written.LAYOUT}_{written.fingerprint(spark, tables._inputs(str(tmp_path)))}").collect()}
+    assert int(details["Num Buckets"]) >= 20
+    assert rows_of_spark(found) == rows_of_spark(tables.compile_events(spark, small_dir))
