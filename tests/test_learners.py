@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matchlab.functions.columns import fold_of
 from matchlab.learning import benchmark as B
+from matchlab.learning import learners as L
 from matchlab.operators import measures as M
 from matchlab.learning.learners import classification_learners, notebook_learners, regression_learners
 
@@ -84,6 +85,28 @@ def test_regressor_predictions_are_finite(spark, planted, learner_id):
     assert all(math.isfinite(r["prediction"]) for r in rows)
 
 
+def _check_grouped_forest(spark, planted, monkeypatch, learner_id, kind):
+    """No fit exceeds the limit, all trees are grown, and each has one vote."""
+    monkeypatch.setattr(L, "FIT_ROWS", 300)
+    learner = (classification_learners if kind == "classif" else regression_learners)(trees=7)[learner_id]
+    task = B.Task("t", planted, "result" if kind == "classif" else "goal_difference", ["shots", "x1", "x2"], kind=kind)
+    fitted = B.fit_learner(learner, task, planted, learner.defaults())
+    sizes = [trees for _, trees in fitted.model.parts]
+    assert sum(sizes) == 7 and max(sizes) * task.labelled().count() <= 300
+    columns = [f"p_{c}" for c in CLASSES] if kind == "classif" else ["prediction"]
+
+    def rows(model):
+        return np.array([[r[c] for c in columns] for r in B.Fitted(learner, task, fitted.prep, model).predict(planted).orderBy("match_id", "team_name").collect()])
+
+    groups = [rows(L.StoredForest(kind, [part], 3, fitted.model.feature_map)) for part in fitted.model.parts]
+    assert not np.allclose(groups[0], groups[1])
+    assert np.allclose(rows(fitted.model), np.average(groups, axis=0, weights=sizes))
+
+
+def test_random_forest_grows_in_groups_of_trees(spark, planted, monkeypatch):
+    _check_grouped_forest(spark, planted, monkeypatch, "rf", "classif")
+
+
 def test_features_tried_and_cuts_are_two_settings(spark, planted):
     """Their product alone does not decide the model."""
     task = B.Task("t", planted, "result", ["shots", "x1", "x2", "constant", "goal_difference"])
