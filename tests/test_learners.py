@@ -123,6 +123,10 @@ def test_pruned_forest_grows_in_groups_of_trees(spark, planted, monkeypatch):
     _check_grouped_forest(spark, planted, monkeypatch, "rf.regularized", "classif")
 
 
+def test_pruned_forest_regression_grows_in_groups_of_trees(spark, planted, monkeypatch):
+    _check_grouped_forest(spark, planted, monkeypatch, "rf.regularized", "regr")
+
+
 def test_features_tried_and_cuts_are_two_settings(spark, planted):
     """Their product alone does not decide the model."""
     task = B.Task("t", planted, "result", ["shots", "x1", "x2", "constant", "goal_difference"])
