@@ -127,6 +127,11 @@ def test_pruned_forest_regression_grows_in_groups_of_trees(spark, planted, monke
     _check_grouped_forest(spark, planted, monkeypatch, "rf.regularized", "regr")
 
 
+@pytest.mark.parametrize("task", ["classif", "regr"])
+def test_forests_do_not_send_grown_trees_to_the_executors(task):
+    assert L._forest(task, numTrees=500).getCacheNodeIds()
+
+
 def test_features_tried_and_cuts_are_two_settings(spark, planted):
     """Their product alone does not decide the model."""
     task = B.Task("t", planted, "result", ["shots", "x1", "x2", "constant", "goal_difference"])
