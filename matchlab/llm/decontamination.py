@@ -122,22 +122,23 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     step over the text for each.
     """
     spark = docs.sparkSession
-    parts = []
-    for block in benchmark_blocks(benchmark, item_col, item_text_col):
-        shared = spark.sparkContext.broadcast(block)
-        parts.append(_search_column(shared, window)(F.col(text_col)))
+    blocks = [spark.sparkContext.broadcast(block) for block in benchmark_blocks(benchmark, item_col, item_text_col)]
+    last = blocks.pop() if blocks else None
+    searches: list = []
 
+    # The last block is searched here, so a benchmark of one block takes one Python process for each task, not two.
     @F.pandas_udf(REPORT)
     def report(texts: pd.Series, *found: pd.DataFrame) -> pd.DataFrame:
+        if last and not searches:
+            searches.extend(build_search(last.value, window))
         rows = []
         for at, text in enumerate(texts):
-            spans = [(s["first"], s["end"]) for f in found for s in f["spans"].iat[at]]
-            items = [i for f in found for i in f["items"].iat[at]]
-            n_words = int(found[0]["n_words"].iat[at]) if found else len(plain_words(text))
-            rows.append(_report(n_words, spans, items))
+            n_words, own, names = _hits(text, searches)
+            spans = own + [(s["first"], s["end"]) for f in found for s in f["spans"].iat[at]]
+            rows.append(_report(n_words, spans, names + [i for f in found for i in f["items"].iat[at]]))
         return _frame(rows, REPORT)
 
-    return report(F.col(text_col), *parts)
+    return report(F.col(text_col), *[_search_column(block, window)(F.col(text_col)) for block in blocks])
 
 
 def _search_column(shared, window: int):

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from matchlab.llm.automaton import compile_table
 from matchlab.llm.components import components
-from matchlab.llm.decontamination import contamination
+from matchlab.llm import decontamination
+from matchlab.llm.decontamination import benchmark_blocks, contamination
 from matchlab.llm.language import fit_models, gram_counts, identify_language
 from matchlab.llm.licenses import find_licenses
 from matchlab.llm.lines import LineShard, drop_shared_lines
@@ -156,6 +157,24 @@ def test_benchmark_passages_match_brute_force(spark):
     assert got[90]["n_words"] == 0 and not got[90]["contaminated"]
 
 
+def test_a_benchmark_in_several_blocks_gives_the_same_report(spark, monkeypatch):
+    items = [" ".join(prose(k, 30)) for k in range(4)]
+    texts = [" ".join(prose(1, 30)[2:25] + prose(9, 20) + prose(3, 30)), " ".join(prose(9, 20) + prose(2, 30)), " ".join(prose(8, 40))]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    frame = docs(spark, texts)
+    whole = by_id(frame.select("doc_id", contamination(frame, table).alias("f")).select("doc_id", "f.*"))
+    monkeypatch.setattr(decontamination, "benchmark_blocks", lambda *args: benchmark_blocks(*args, chars=1))
+    assert by_id(frame.select("doc_id", contamination(frame, table).alias("f")).select("doc_id", "f.*")) == whole
+    assert [whole[k]["n_items"] for k in range(3)] == [2, 1, 0]
+
+
+def test_a_small_benchmark_takes_one_python_step(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    benchmark = spark.read.parquet(f"{small_dir}/benchmark.parquet")
+    found = docs.where(~contamination(docs, benchmark)["contaminated"])
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_shared_lines_stay_in_the_last_document(spark):
     line = "A line that many documents share"
     texts = [f"{line}\nown {k}\n  {line.upper()}\t" for k in range(3)] + ["short\n" * 3]
